@@ -153,6 +153,10 @@ class Model:
         self._cached.append(self.item_neighbors)
         self.recommendations = recommendations_from(self.prepared, self.item_neighbors, params)
 
+    def recommendations_for(self, neighbors: DataFrame) -> DataFrame:
+        """Recommendations from this fit's working set and a given neighbour table."""
+        return recommendations_from(self.prepared, neighbors, self.params)
+
     def tagged(self) -> DataFrame:
         """Both outputs as one table ``(kind, key, id, value, rank)``."""
         nb = self.item_neighbors.select(
