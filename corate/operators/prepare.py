@@ -54,20 +54,27 @@ def eligible_items(interactions: DataFrame, min_item_rows: int) -> DataFrame:
     )
 
 
-def eligible_rows_sized(interactions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """The working set with ``user_rows``, the user's total row count, attached.
-
-    The item gate is a semi join; the user gate an inner join on a table with
-    one row per user, which brings the row count along at no extra cost.
-    Neither side is hinted: Spark broadcasts a gate table only when its
-    measured size is under the broadcast threshold, and otherwise shuffles,
-    with adaptive execution splitting a partition skewed by a hot user.
+def rows_of_users(interactions: DataFrame, users: DataFrame) -> DataFrame:
+    """All rows of eligible users, any score, with ``user_rows`` (the user's row count).
+
+    One join feeds both the working set and the seed split. The user table
+    has one row per user and is never hinted: Spark broadcasts it only when
+    its measured size is under the broadcast threshold, and otherwise
+    shuffles both sides, with adaptive execution splitting a partition that
+    a hot user makes large (see ``corate.session``).
     """
-    return interactions.join(items.select("item_id"), "item_id", "left_semi").join(
+    return interactions.join(
         users.select("user_id", F.col("n_rows").alias("user_rows")), "user_id", "inner"
     ).select("user_id", "item_id", "score", "user_rows")
 
 
+def eligible_rows_sized(user_rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The working set (``rows_of_users`` restricted to eligible items), ``user_rows`` kept."""
+    return user_rows.join(items.select("item_id"), "item_id", "left_semi").select(
+        "user_id", "item_id", "score", "user_rows"
+    )
+
+
 def eligible_interactions(interactions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Rows whose user and item both passed their gates, of any score, repeats kept."""
     return (
@@ -77,6 +84,14 @@ def eligible_interactions(interactions: DataFrame, users: DataFrame, items: Data
     )
 
 
+def rank_seed_items(positive_rows: DataFrame, max_seed_items: int) -> DataFrame:
+    """Flag each user's ``max_seed_items`` best positive rows as seeds (score desc, item asc)."""
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+    return positive_rows.withColumn("is_seed", F.row_number().over(order) <= max_seed_items).select(
+        "user_id", "item_id", "score", "is_seed"
+    )
+
+
 def split_seed_items(interactions: DataFrame, users: DataFrame, max_seed_items: int) -> DataFrame:
     """``history(user_id, item_id, score, is_seed)`` for eligible users' positive rows.
 
@@ -85,13 +100,8 @@ def split_seed_items(interactions: DataFrame, users: DataFrame, max_seed_items:
     overflow. The item gate does not apply, so a rare item can take a seed
     slot. The user gate bounds every window here by ``max_user_prefs`` rows.
     """
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return (
-        positive_interactions(interactions)
-        .join(users.select("user_id"), "user_id", "left_semi")
-        .withColumn("is_seed", F.row_number().over(order) <= max_seed_items)
-        .select("user_id", "item_id", "score", "is_seed")
-    )
+    positive = positive_interactions(interactions).join(users.select("user_id"), "user_id", "left_semi")
+    return rank_seed_items(positive, max_seed_items)
 
 
 def user_histories(interactions: DataFrame) -> DataFrame:

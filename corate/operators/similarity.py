@@ -54,7 +54,11 @@ def co_rated_pairs(rows: DataFrame, chunk_rows: int = 1024) -> DataFrame:
         F.col("item_id").alias("item_b"),
         F.col("score").alias("score_b"),
     )
-    return left.join(right, ["user_id", PAIR_BUCKET]).where(F.col("item_a") < F.col("item_b")).select(
+    # The copied side is as large as the working set, so it is never broadcast:
+    # a sort-merge join keeps the output partitioned by (user_id, pair_bucket)
+    # and spills a large bucket instead of holding it in memory.
+    joined = left.join(right.hint("merge"), ["user_id", PAIR_BUCKET])
+    return joined.where(F.col("item_a") < F.col("item_b")).select(
         "user_id",
         PAIR_BUCKET,
         "item_a",

@@ -8,7 +8,9 @@ Shuffle layout, for reference when reading ``explain()``:
 
 * gates: two aggregations, combined map side (a hot user or item costs one
   row per map task);
-* working set: semi join on items, join on users;
+* working set and seed split: one join of the raw rows with the user gate
+  feeds both; the working set adds a semi join on the item gate, the seed
+  split a window per user (bounded by ``max_user_prefs`` rows);
 * pairs: one shuffle of the working set on ``(user_id, pair_bucket)``; the
   per-user distinct runs inside those partitions; one partial-then-final
   aggregation on ``(item_a, item_b)``;
@@ -50,8 +52,11 @@ def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) ->
     validate(params)
     users = prepare.user_activity(interactions, params.min_user_prefs, params.max_user_prefs)
     items = prepare.eligible_items(interactions, params.min_item_rows)
-    rows = prepare.eligible_rows_sized(interactions, users, items)
-    history = prepare.split_seed_items(interactions, users, params.max_seed_items)
+    user_rows = prepare.rows_of_users(interactions, users)
+    rows = prepare.eligible_rows_sized(user_rows, items)
+    history = prepare.rank_seed_items(
+        prepare.positive_interactions(user_rows), params.max_seed_items
+    )
     return Prepared(users=users, items=items, rows=rows, history=history)
 
 
