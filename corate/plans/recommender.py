@@ -13,7 +13,8 @@ Shuffle layout, for reference when reading ``explain()``:
   split a window per user (bounded by ``max_user_prefs`` rows);
 * pairs: one shuffle of the working set on ``(user_id, pair_bucket)``; the
   per-user distinct runs inside those partitions; one partial-then-final
-  aggregation on ``(item_a, item_b)``;
+  aggregation on ``(item_a, item_b)``; the norms (one row per item) join
+  the dot products, broadcast when their measured size allows;
 * neighbours: one shuffle on ``item_id`` with a partial top-k before it; the
   normalising window reuses it;
 * recommendations: anti join on ``(user_id, item_id)``, neighbour join on the
@@ -60,8 +61,8 @@ def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) ->
     return Prepared(users=users, items=items, rows=rows, history=history)
 
 
-def dot_products(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
-    """``(item_a, item_b, dot)`` over the working set, distinct products per user and pair.
+def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
+    """``(item_a, item_b, cosine)`` for the co-rated pairs whose cosine reaches the floor.
 
     With a positive similarity floor, zero rows are left out of the pairing:
     they only add zero products, and a pair made of zero products alone has
@@ -71,14 +72,14 @@ def dot_products(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
     if params.min_similarity > 0:
         rows = rows.where(F.col("score") != 0)
     pairs = similarity.co_rated_pairs(rows, params.pair_chunk_rows)
-    return similarity.pair_dot_products(similarity.distinct_pair_products(pairs))
+    dots = similarity.pair_dot_products(similarity.distinct_pair_products(pairs))
+    cosines = similarity.pair_cosine(dots, similarity.item_squared_norms(prepared.rows))
+    return similarity.threshold_pairs(cosines, params.min_similarity)
 
 
 def neighbors_from(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
     """Item neighbours from prepared intermediates."""
-    norms = similarity.item_squared_norms(prepared.rows)
-    cosines = similarity.pair_cosine(dot_products(prepared, params), norms)
-    edges = similarity.symmetrize_pairs(similarity.threshold_pairs(cosines, params.min_similarity))
+    edges = similarity.symmetrize_pairs(passing_pairs(prepared, params))
     return similarity.normalize_neighbors(similarity.top_neighbors(edges, params.max_neighbors))
 
 

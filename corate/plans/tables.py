@@ -150,11 +150,7 @@ def pair_cosine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _thresholded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared = _prepared(spark, tables_dir)
-    cosines = similarity.pair_cosine(
-        recommender.dot_products(prepared, DEFAULTS), similarity.item_squared_norms(prepared.rows)
-    )
-    return similarity.threshold_pairs(cosines, DEFAULTS.min_similarity)
+    return recommender.passing_pairs(_prepared(spark, tables_dir), DEFAULTS)
 
 
 def threshold_pairs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
