@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corate.operators.skew import salted_join
+
 
 def _is_positive(score: Column) -> Column:
     # NaN compares greater than every number in Spark, so exclude it explicitly.
@@ -22,24 +24,37 @@ def positive_interactions(interactions: DataFrame) -> DataFrame:
     return interactions.where(_is_positive(F.col("score")))
 
 
-def user_activity(interactions: DataFrame, min_user_prefs: int, max_user_prefs: int) -> DataFrame:
-    """Eligible users with ``n_prefs`` (positive rows) and ``n_rows`` (all rows).
+def user_counts(interactions: DataFrame) -> DataFrame:
+    """``(user_id, n_prefs, n_rows)`` for every user: positive rows and all rows.
 
     One partial-then-final aggregation; a very active account is summed map
-    side and costs the shuffle one row per map task. ``n_rows`` bounds the
-    user's rows in the working set and sizes the pair buckets.
+    side and costs the shuffle one row per map task.
     """
-    floor = max(min_user_prefs, 1)  # a user without a positive row never qualifies
-    return (
-        interactions.groupBy("user_id")
-        .agg(
-            F.count_if(_is_positive(F.col("score"))).alias("n_prefs"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
-        .where(F.col("n_prefs").between(floor, max_user_prefs))
+    return interactions.groupBy("user_id").agg(
+        F.count_if(_is_positive(F.col("score"))).alias("n_prefs"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
+def activity_gate(counts: DataFrame, min_user_prefs: int, max_user_prefs: int) -> DataFrame:
+    """Users of ``user_counts`` whose positive row count is within both bounds."""
+    floor = max(min_user_prefs, 1)  # a user without a positive row never qualifies
+    return counts.where(F.col("n_prefs").between(floor, max_user_prefs))
+
+
+def user_activity(interactions: DataFrame, min_user_prefs: int, max_user_prefs: int) -> DataFrame:
+    """Eligible users with ``n_prefs`` (positive rows) and ``n_rows`` (all rows).
+
+    ``n_rows`` bounds the user's rows in the working set and sizes the pair buckets.
+    """
+    return activity_gate(user_counts(interactions), min_user_prefs, max_user_prefs)
+
+
+def item_counts(interactions: DataFrame) -> DataFrame:
+    """``(item_id, n_rows)`` for every item, rows of any sign."""
+    return interactions.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def eligible_users(interactions: DataFrame, min_user_prefs: int, max_user_prefs: int) -> DataFrame:
     """``(user_id, n_prefs)`` for users whose positive row count is within both bounds."""
     return user_activity(interactions, min_user_prefs, max_user_prefs).select("user_id", "n_prefs")
@@ -47,32 +62,31 @@ def eligible_users(interactions: DataFrame, min_user_prefs: int, max_user_prefs:
 
 def eligible_items(interactions: DataFrame, min_item_rows: int) -> DataFrame:
     """``(item_id, n_rows)`` for items with at least ``min_item_rows`` rows of any sign."""
-    return (
-        interactions.groupBy("item_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") >= min_item_rows)
-    )
+    return item_counts(interactions).where(F.col("n_rows") >= min_item_rows)
 
 
-def rows_of_users(interactions: DataFrame, users: DataFrame) -> DataFrame:
+def rows_of_users(interactions: DataFrame, users: DataFrame, hot_users: DataFrame) -> DataFrame:
     """All rows of eligible users, any score, with ``user_rows`` (the user's row count).
 
-    One join feeds both the working set and the seed split. The user table
-    has one row per user and is never hinted: Spark broadcasts it only when
-    its measured size is under the broadcast threshold, and otherwise
-    shuffles both sides, with adaptive execution splitting a partition that
-    a hot user makes large (see ``corate.session``).
+    One join feeds both the working set and the seed split. The rows of the
+    accounts listed in ``hot_users`` (see ``corate.operators.skew``) are spread
+    over several tasks, so a shared account holding a large share of all rows,
+    eligible or not, never lands in one task.
     """
-    return interactions.join(
-        users.select("user_id", F.col("n_rows").alias("user_rows")), "user_id", "inner"
+    return salted_join(
+        interactions.select("user_id", "item_id", "score"),
+        users.select("user_id", F.col("n_rows").alias("user_rows")),
+        "user_id",
+        "inner",
+        hot_users,
     ).select("user_id", "item_id", "score", "user_rows")
 
 
-def eligible_rows_sized(user_rows: DataFrame, items: DataFrame) -> DataFrame:
+def eligible_rows_sized(user_rows: DataFrame, items: DataFrame, hot_items: DataFrame) -> DataFrame:
     """The working set (``rows_of_users`` restricted to eligible items), ``user_rows`` kept."""
-    return user_rows.join(items.select("item_id"), "item_id", "left_semi").select(
-        "user_id", "item_id", "score", "user_rows"
-    )
+    return salted_join(
+        user_rows, items.select("item_id"), "item_id", "left_semi", hot_items
+    ).select("user_id", "item_id", "score", "user_rows")
 
 
 def eligible_interactions(interactions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

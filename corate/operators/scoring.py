@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions import fixed_point, from_fixed_point
+from corate.operators.skew import salted_join
 from corate.operators.topk import top_k_per_group
 
 
@@ -29,18 +30,26 @@ def drop_overflow_sources(rows: DataFrame, history: DataFrame) -> DataFrame:
     return rows.join(_history_keys(history, seeds=False), ["user_id", "item_id"], "left_anti")
 
 
-def expand_candidates(sources: DataFrame, neighbors: DataFrame) -> DataFrame:
+def expand_candidates(
+    sources: DataFrame, neighbors: DataFrame, hot_items: DataFrame | None = None
+) -> DataFrame:
     """``(user_id, source_id, item_id, similarity, score)``: each source row times each neighbour.
 
     The neighbour table is bounded by items times ``max_neighbors``; it is
     broadcast when its measured size allows, and joined by shuffle otherwise.
+    With ``hot_items`` (``corate.operators.skew.hot_keys``), the source rows of
+    the most-rated items are spread over several tasks.
     """
     nb = neighbors.select(
         F.col("item_id").alias("source_id"), F.col("neighbor_id"), F.col("similarity")
     )
-    return sources.select("user_id", F.col("item_id").alias("source_id"), "score").join(
-        nb, "source_id"
-    ).select(
+    src = sources.select("user_id", F.col("item_id").alias("source_id"), "score")
+    if hot_items is None:
+        joined = src.join(nb, "source_id")
+    else:
+        hot = hot_items.withColumnRenamed("item_id", "source_id")
+        joined = salted_join(src, nb, "source_id", "inner", hot)
+    return joined.select(
         "user_id", "source_id", F.col("neighbor_id").alias("item_id"), "similarity", "score"
     )
 

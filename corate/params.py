@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 class Params:
     """Knobs of ``item_neighbors`` and ``recommend``.
 
-    Semantic parameters change results; ``pair_chunk_rows`` only changes how
-    the work is spread over tasks.
+    Semantic parameters change results; ``pair_chunk_rows``, ``hot_key_rows``
+    and ``max_hot_keys`` only change how the work is spread over tasks.
     """
 
     num_recommendations: int = 100
@@ -41,6 +41,11 @@ class Params:
     so a very active account is paired by many tasks instead of one.
     """
 
+    hot_key_rows: int = 1_000_000
+    """Users or items with more rows than this are spread over several tasks in joins."""
+    max_hot_keys: int = 10_000
+    """At most this many of the hottest keys are spread (the list is broadcast)."""
+
     def __post_init__(self) -> None:
         validate(self)
 
@@ -51,7 +56,14 @@ class Params:
 
 def validate(p: Params) -> Params:
     """Reject parameters that have no meaningful result; return them otherwise."""
-    for name in ("num_recommendations", "max_neighbors", "max_seed_items", "pair_chunk_rows"):
+    for name in (
+        "num_recommendations",
+        "max_neighbors",
+        "max_seed_items",
+        "pair_chunk_rows",
+        "hot_key_rows",
+        "max_hot_keys",
+    ):
         value = getattr(p, name)
         if isinstance(value, bool) or not isinstance(value, int) or value < 1:
             raise ValueError(f"{name} must be an integer of at least 1, got {value!r}")

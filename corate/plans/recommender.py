@@ -10,7 +10,8 @@ Shuffle layout, for reference when reading ``explain()``:
   row per map task);
 * working set and seed split: one join of the raw rows with the user gate
   feeds both; the working set adds a semi join on the item gate, the seed
-  split a window per user (bounded by ``max_user_prefs`` rows);
+  split a window per user (bounded by ``max_user_prefs`` rows); both joins
+  spread the hottest users and items over several tasks (``skew``);
 * pairs: one shuffle of the working set on ``(user_id, pair_bucket)``; the
   per-user distinct runs inside those partitions; one partial-then-final
   aggregation on ``(item_a, item_b)``; the norms (one row per item) join
@@ -30,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators import prepare, scoring, similarity
+from corate.operators import prepare, scoring, similarity, skew
 from corate.params import DEFAULTS, Params, validate
 
 
@@ -46,19 +47,25 @@ class Prepared:
     """The working set: ``(user_id, item_id, score, user_rows)``."""
     history: DataFrame
     """Seed/overflow split: ``(user_id, item_id, score, is_seed)``."""
+    hot_items: DataFrame
+    """The most-rated items and their salt counts (see ``corate.operators.skew``)."""
 
 
 def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) -> Prepared:
     """Run both gates once on the raw rows and derive the working set and seed split."""
     validate(params)
-    users = prepare.user_activity(interactions, params.min_user_prefs, params.max_user_prefs)
-    items = prepare.eligible_items(interactions, params.min_item_rows)
-    user_rows = prepare.rows_of_users(interactions, users)
-    rows = prepare.eligible_rows_sized(user_rows, items)
+    per_user = prepare.user_counts(interactions)
+    per_item = prepare.item_counts(interactions)
+    users = prepare.activity_gate(per_user, params.min_user_prefs, params.max_user_prefs)
+    items = per_item.where(F.col("n_rows") >= params.min_item_rows)
+    hot_users = skew.hot_keys(per_user, "user_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
+    hot_items = skew.hot_keys(per_item, "item_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
+    user_rows = prepare.rows_of_users(interactions, users, hot_users)
+    rows = prepare.eligible_rows_sized(user_rows, items, hot_items)
     history = prepare.rank_seed_items(
         prepare.positive_interactions(user_rows), params.max_seed_items
     )
-    return Prepared(users=users, items=items, rows=rows, history=history)
+    return Prepared(users=users, items=items, rows=rows, history=history, hot_items=hot_items)
 
 
 def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
@@ -111,7 +118,7 @@ def contributions_from(
     else:
         sources = sources.dropDuplicates(["user_id", "item_id", "score"])
     candidates = scoring.drop_seen_candidates(
-        scoring.expand_candidates(sources, neighbors), prepared.history
+        scoring.expand_candidates(sources, neighbors, prepared.hot_items), prepared.history
     )
     if params.boolean_data:
         contributions = scoring.boolean_contributions(candidates)
@@ -154,7 +161,9 @@ class Model:
         self.params = params
         prepared = prepare_interactions(interactions, params)
         self._cached = [prepared.rows.persist(), prepared.history.persist()]
-        self.prepared = Prepared(prepared.users, prepared.items, self._cached[0], self._cached[1])
+        self.prepared = Prepared(
+            prepared.users, prepared.items, self._cached[0], self._cached[1], prepared.hot_items
+        )
         self.item_neighbors = neighbors_from(self.prepared, params).persist()
         self._cached.append(self.item_neighbors)
         self.recommendations = recommendations_from(self.prepared, self.item_neighbors, params)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate import Params
-from corate.operators import similarity
+from corate.operators import prepare, similarity, skew
 from corate.plans import recommender
 from tests import fixtures as fx
 from tests.conftest import interactions
@@ -65,3 +65,34 @@ def test_hot_user_is_paired_by_many_buckets(spark):
     key = lambda r: (r.user_id, r.item_a, r.item_b, r.product)
     assert sorted(map(key, small.collect())) == sorted(map(key, whole.collect()))
     assert small.where(F.col("user_id") == 1).count() == 60 * 59 // 2
+
+
+def test_hot_account_is_spread_over_tasks(spark):
+    # Made-up skew: half of all rows belong to one shared account (user 0).
+    rows = spark.range(0, 400_000, 1, 16).select(
+        F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") / 8).cast("long").alias("user_id"),
+        (F.col("id") % 97).alias("item_id"),
+        ((F.col("id") % 5) + 1).cast("double").alias("score"),
+    )
+    params = Params(hot_key_rows=10_000, max_hot_keys=5)
+    per_user = prepare.user_counts(rows)
+    hot = skew.hot_keys(per_user, "user_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
+    assert [(r.user_id, r._salts) for r in hot.collect()] == [(0, 21)]
+    counts = per_user.select("user_id", F.col("n_rows"))
+    # Measure the join's own partitions: no broadcast, no coalescing of small ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = skew.salted_join(rows, counts, "user_id", "inner", hot)
+        per_task = joined.where(F.col("user_id") == 0).groupBy(F.spark_partition_id()).count()
+        sizes = [r["count"] for r in per_task.collect()]
+        plain = rows.join(counts, "user_id")
+        assert joined.count() == plain.count() == 400_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 200_004 and max(sizes) < 150_000, sizes
+    prepared = recommender.prepare_interactions(rows, params)
+    reference = recommender.prepare_interactions(rows, Params())
+    key = lambda r: tuple(r)
+    assert sorted(map(key, prepared.history.collect())) == sorted(map(key, reference.history.collect()))

@@ -15,7 +15,7 @@ rows_strategy = st.lists(
 )
 
 params_strategy = st.builds(
-    lambda sim, nb, seeds, n, item_rows, lo, span, boolean, chunk: Params(
+    lambda sim, nb, seeds, n, item_rows, lo, span, boolean, chunk, hot: Params(
         min_similarity=sim,
         max_neighbors=nb,
         max_seed_items=seeds,
@@ -25,6 +25,8 @@ params_strategy = st.builds(
         max_user_prefs=lo + span,
         boolean_data=boolean,
         pair_chunk_rows=chunk,
+        hot_key_rows=hot,
+        max_hot_keys=2,
     ),
     st.sampled_from([-0.5, 0.0, 0.1, 0.4, 0.7]),
     st.integers(1, 4),
@@ -35,6 +37,7 @@ params_strategy = st.builds(
     st.integers(0, 8),
     st.booleans(),
     st.sampled_from([1, 2, 1024]),
+    st.sampled_from([1, 3, 1_000_000]),
 )
 
 
