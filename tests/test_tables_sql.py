@@ -6,12 +6,17 @@ from collections import Counter
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from corate.plans import tables
 from corate.plans import tables_sql
 
+# Spark reports several failed stages at once as a plain Java error.
+JOB_FAILED = (PySparkException, Py4JJavaError)
+
+
 JOBS = [name[: -len("_query")] for name in dir(tables) if name.endswith("_query")]
 STRICT = {"interactions_from_ratings", "read_rating_lines"}
 SQL_NAME = {"interactions_from_ratings_lenient": "LENIENT_RATINGS_SQL"}
@@ -55,5 +60,5 @@ def test_job_equals_sql(spark, duck, tables_dir, name):
 
 @pytest.mark.parametrize("name", sorted(STRICT))
 def test_strict_jobs_fail_on_dirty_tables(spark, tables_dir, name):
-    with pytest.raises(PySparkException, match="invalid"):
+    with pytest.raises(JOB_FAILED, match="invalid"):
         getattr(tables, f"{name}_query")(spark, tables_dir).collect()
