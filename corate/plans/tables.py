@@ -204,14 +204,16 @@ def expand_candidates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source rating paired with every neighbour of its item."""
     prepared, sources = _sources(spark, tables_dir)
     neighbors = recommender.neighbors_from(prepared, DEFAULTS)
-    return scoring.expand_candidates(sources, neighbors).select(*CANDIDATE_COLUMNS)
+    return scoring.expand_candidates(sources, neighbors, prepared.hot_items).select(
+        *CANDIDATE_COLUMNS
+    )
 
 
 def drop_seen_candidates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates that are not among the user's seed items."""
     prepared, sources = _sources(spark, tables_dir)
     neighbors = recommender.neighbors_from(prepared, DEFAULTS)
-    candidates = scoring.expand_candidates(sources, neighbors)
+    candidates = scoring.expand_candidates(sources, neighbors, prepared.hot_items)
     return scoring.drop_seen_candidates(candidates, prepared.history).select(*CANDIDATE_COLUMNS)
 
 
