@@ -4,7 +4,7 @@ Everything here composes lazy DataFrames. Building a plan starts no Spark job
 and passes no rows through the driver; Catalyst and adaptive execution choose
 the join strategies when an action runs.
 
-Shuffle layout, for reference when reading ``explain()``:
+Shuffle layout, as ``explain()`` shows it:
 
 * gates: two aggregations, combined map side (a hot user or item costs one
   row per map task);

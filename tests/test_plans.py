@@ -93,6 +93,6 @@ def test_hot_account_is_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(sizes) == 200_004 and max(sizes) < 150_000, sizes
     prepared = recommender.prepare_interactions(rows, params)
-    reference = recommender.prepare_interactions(rows, Params())
+    unsalted = recommender.prepare_interactions(rows, Params())
     key = lambda r: tuple(r)
-    assert sorted(map(key, prepared.history.collect())) == sorted(map(key, reference.history.collect()))
+    assert sorted(map(key, prepared.history.collect())) == sorted(map(key, unsalted.history.collect()))
