@@ -25,7 +25,7 @@ def positive_interactions(interactions: DataFrame) -> DataFrame:
 
 
 def user_counts(interactions: DataFrame) -> DataFrame:
-    """``(user_id, n_prefs, n_rows)`` for every user: positive rows and all rows.
+    """``(user_id, n_prefs, n_rows, n_nonzero)``: positive, all and non-zero rows per user.
 
     One partial-then-final aggregation; a very active account is summed map
     side and costs the shuffle one row per map task.
@@ -33,6 +33,7 @@ def user_counts(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("user_id").agg(
         F.count_if(_is_positive(F.col("score"))).alias("n_prefs"),
         F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("score") != 0).alias("n_nonzero"),
     )
 
 
@@ -66,7 +67,10 @@ def eligible_items(interactions: DataFrame, min_item_rows: int) -> DataFrame:
 
 
 def rows_of_users(interactions: DataFrame, users: DataFrame, hot_users: DataFrame) -> DataFrame:
-    """All rows of eligible users, any score, with ``user_rows`` (the user's row count).
+    """All rows of eligible users, any score, with the user's row counts.
+
+    ``user_rows`` counts all of the user's rows, ``user_nonzero_rows`` those
+    with a score other than zero.
 
     One join feeds both the working set and the seed split. The rows of the
     accounts listed in ``hot_users`` (see ``corate.operators.skew``) are spread
@@ -75,18 +79,20 @@ def rows_of_users(interactions: DataFrame, users: DataFrame, hot_users: DataFram
     """
     return salted_join(
         interactions.select("user_id", "item_id", "score"),
-        users.select("user_id", F.col("n_rows").alias("user_rows")),
+        users.select(
+            "user_id",
+            F.col("n_rows").alias("user_rows"),
+            F.col("n_nonzero").alias("user_nonzero_rows"),
+        ),
         "user_id",
         "inner",
         hot_users,
-    ).select("user_id", "item_id", "score", "user_rows")
+    ).select("user_id", "item_id", "score", "user_rows", "user_nonzero_rows")
 
 
 def eligible_rows_sized(user_rows: DataFrame, items: DataFrame, hot_items: DataFrame) -> DataFrame:
-    """The working set (``rows_of_users`` restricted to eligible items), ``user_rows`` kept."""
-    return salted_join(
-        user_rows, items.select("item_id"), "item_id", "left_semi", hot_items
-    ).select("user_id", "item_id", "score", "user_rows")
+    """The working set (``rows_of_users`` restricted to eligible items), row counts kept."""
+    return salted_join(user_rows, items.select("item_id"), "item_id", "left_semi", hot_items)
 
 
 def eligible_interactions(interactions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

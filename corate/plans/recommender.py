@@ -40,11 +40,11 @@ class Prepared:
     """Intermediates shared by the two outputs."""
 
     users: DataFrame
-    """Eligible users: ``(user_id, n_prefs, n_rows)``."""
+    """Eligible users: ``(user_id, n_prefs, n_rows, n_nonzero)``."""
     items: DataFrame
     """Eligible items: ``(item_id, n_rows)``."""
     rows: DataFrame
-    """The working set: ``(user_id, item_id, score, user_rows)``."""
+    """The working set: ``(user_id, item_id, score, user_rows, user_nonzero_rows)``."""
     history: DataFrame
     """Seed/overflow split: ``(user_id, item_id, score, is_seed)``."""
     hot_items: DataFrame
@@ -75,9 +75,12 @@ def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
     they only add zero products, and a pair made of zero products alone has
     cosine zero, below the floor. They still count in the gates and the norms.
     """
-    rows = prepared.rows
+    rows = prepared.rows.select("user_id", "item_id", "score", "user_rows")
     if params.min_similarity > 0:
-        rows = rows.where(F.col("score") != 0)
+        # Size the pair buckets by the rows that are actually paired.
+        rows = prepared.rows.where(F.col("score") != 0).select(
+            "user_id", "item_id", "score", F.col("user_nonzero_rows").alias("user_rows")
+        )
     pairs = similarity.co_rated_pairs(rows, params.pair_chunk_rows)
     dots = similarity.pair_dot_products(similarity.distinct_pair_products(pairs))
     cosines = similarity.pair_cosine(dots, similarity.item_squared_norms(prepared.rows))

@@ -114,7 +114,8 @@ def split_seed_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.co_rated_pairs(_prepared(spark, tables_dir).rows, DEFAULTS.pair_chunk_rows)
+    rows = _prepared(spark, tables_dir).rows.select("user_id", "item_id", "score", "user_rows")
+    return similarity.co_rated_pairs(rows, DEFAULTS.pair_chunk_rows)
 
 
 def item_squared_norms_query(spark: SparkSession, tables_dir: str) -> DataFrame:
