@@ -104,6 +104,18 @@ def eligible_interactions(interactions: DataFrame, users: DataFrame, items: Data
     )
 
 
+def positive_rows_of_users(user_rows: DataFrame) -> DataFrame:
+    """The positive rows of ``rows_of_users``, filtered after the join.
+
+    The test is one expression over the score and the user's row count,
+    which comes from the user side of the join, so the optimizer keeps it
+    above the join instead of pushing it into the scan. The working set and
+    the seed split then read one shuffle of the interactions.
+    """
+    # user_rows is at least 1, so the product has the sign of the score (NaN counts as 0).
+    return user_rows.where(F.nanvl(F.col("score"), F.lit(0.0)) * F.col("user_rows") > 0)
+
+
 def rank_seed_items(positive_rows: DataFrame, max_seed_items: int) -> DataFrame:
     """Flag each user's ``max_seed_items`` best positive rows as seeds (score desc, item asc)."""
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())

@@ -63,7 +63,7 @@ def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) ->
     user_rows = prepare.rows_of_users(interactions, users, hot_users)
     rows = prepare.eligible_rows_sized(user_rows, items, hot_items)
     history = prepare.rank_seed_items(
-        prepare.positive_interactions(user_rows), params.max_seed_items
+        prepare.positive_rows_of_users(user_rows), params.max_seed_items
     )
     return Prepared(users=users, items=items, rows=rows, history=history, hot_items=hot_items)
 

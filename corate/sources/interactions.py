@@ -25,7 +25,9 @@ def keep_or_fail(df: DataFrame, valid: Column, message: Column, on_invalid: str)
     """
     _check_mode(on_invalid)
     if on_invalid == "drop":
-        return df.where(F.coalesce(valid, F.lit(False)))
+        # A null test drops the row too; a plain conjunction lets the optimizer
+        # see the not-null constraints it implies.
+        return df.where(valid)
     return df.where(F.when(F.coalesce(valid, F.lit(False)), F.lit(True)).otherwise(F.raise_error(message)))
 
 
