@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corate import Params
 from corate.operators import prepare, similarity, skew
+from corate.sources import as_interactions
 from corate.plans import recommender
 from tests import fixtures as fx
 from tests.conftest import interactions
@@ -96,3 +97,27 @@ def test_hot_account_is_spread_over_tasks(spark):
     unsalted = recommender.prepare_interactions(rows, Params())
     key = lambda r: tuple(r)
     assert sorted(map(key, prepared.history.collect())) == sorted(map(key, unsalted.history.collect()))
+
+
+def test_building_a_fit_runs_no_job(spark, parquet_rows):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    model = recommender.fit(parquet_rows, Params())
+    model.tagged()
+    assert set(tracker.getJobIdsForGroup(None)) == before
+    model.unpersist()
+
+
+def test_scan_reads_three_columns_with_filters_pushed(spark, tmp_path):
+    path = str(tmp_path / "ratings.parquet")
+    spark.createDataFrame(
+        [(1, 2, 3.0, "app", 0)], "user_id long, item_id long, score double, source string, extra int"
+    ).write.parquet(path)
+    rows = as_interactions(spark.read.parquet(path), on_invalid="drop")
+    nb = recommender.item_neighbors(rows, Params())
+    plan = nb._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans
+    for line in scans:
+        assert "ReadSchema: struct<user_id:bigint,item_id:bigint,score:double>" in line, line
+        assert "IsNotNull(score)" in line, line
