@@ -34,9 +34,17 @@ def norm(value):
     return value
 
 
-@pytest.fixture(scope="module")
-def tables_dir(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+# The smallest scale, and a copy of the tables with nulls, repeated rows and
+# repeated keys when it is present next to the scale folders.
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables_dir(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
