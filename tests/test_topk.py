@@ -2,6 +2,9 @@
 
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from corate.operators.nesting import to_ranked_lists
 from corate.operators.topk import merge_top_k, top_k_per_group
 from tests import fixtures as fx
@@ -55,3 +58,37 @@ def test_ranked_lists_keep_rank_order(spark):
     lists = {r.user_id: [(e.item_id, e.score) for e in r["items"]]
              for r in to_ranked_lists(df, "user_id", "item_id", "score", list_col="items").collect()}
     assert lists == {1: [(10, 2.0), (20, 1.0), (30, 0.5)], 2: [(5, 1.0)]}
+
+
+def direct_top_k(rows, k):
+    """Top k per group in plain Python: score descending, then the smaller id."""
+    groups = {}
+    for g, i, s in rows:
+        if s is not None and not math.isnan(s):
+            groups.setdefault(g, []).append((i, s))
+    return {
+        g: [(i, s) for i, s in sorted(v, key=lambda e: (-e[1], e[0]))[:k]] for g, v in groups.items()
+    }
+
+
+shard_rows = st.lists(
+    st.tuples(
+        st.integers(0, 2),
+        st.integers(1, 3),
+        st.integers(1, 6),
+        st.one_of(st.none(), st.just(math.nan), st.sampled_from([0.0, 1.5, 2.0, 2.0, 7.25, -1.0])),
+    ),
+    max_size=60,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=shard_rows, k=st.integers(1, 4))
+def test_merged_shard_top_k_equals_direct_top_k(spark, rows, k):
+    df = spark.createDataFrame(rows, "shard_id int, group_id long, id long, score double")
+    per_shard = top_k_per_group(df, ["shard_id", "group_id"], "score", "id", k)
+    merged = merge_top_k([per_shard], ["group_id"], "score", "id", k)
+    got = {}
+    for r in sorted(merged.collect(), key=lambda r: (r.group_id, r["rank"])):
+        got.setdefault(r.group_id, []).append((r.id, r.score))
+    assert got == direct_top_k([(g, i, s) for _, g, i, s in rows], k)
