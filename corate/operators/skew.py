@@ -41,8 +41,9 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataF
     ``how`` is one of ``inner``, ``left_semi`` or ``left_anti``. Every ``small``
     row of a hot key is copied once per salt and each ``big`` row carries one
     salt, so each pair of matching rows meets exactly once and the result
-    equals the plain join; ``small`` may hold several rows per key. Rows of a hot key are assigned
-    a salt by a hash of the whole row, so identical repeated rows share a salt.
+    equals the plain join; ``small`` may hold several rows per key. Rows of a
+    hot key get their salt from a hash of the whole row, so identical
+    repeated rows share a salt.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
