@@ -81,8 +81,13 @@ def test_hot_account_is_spread_over_tasks(spark):
     assert [(r.user_id, r._salts) for r in hot.collect()] == [(0, 21)]
     counts = per_user.select("user_id", F.col("n_rows"))
     # Measure the join's own partitions: no broadcast, no coalescing of small ones.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         joined = skew.salted_join(rows, counts, "user_id", "inner", hot)
         per_task = joined.where(F.col("user_id") == 0).groupBy(F.spark_partition_id()).count()
@@ -90,8 +95,8 @@ def test_hot_account_is_spread_over_tasks(spark):
         plain = rows.join(counts, "user_id")
         assert joined.count() == plain.count() == 400_000
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        for k, v in saved.items():
+            spark.conf.set(k, v)
     assert sum(sizes) == 200_004 and max(sizes) < 150_000, sizes
     prepared = recommender.prepare_interactions(rows, params)
     unsalted = recommender.prepare_interactions(rows, Params())
