@@ -76,7 +76,11 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts, and for each text the index of its first word (with the end as last entry)."""
-    raw, offsets = utf8(text)
+    return hash_words(*utf8(text))
+
+
+def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of texts given as joined bytes and their bounds."""
     starts = word_bounds(raw, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
