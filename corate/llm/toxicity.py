@@ -64,15 +64,16 @@ def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def learn_lexicon(texts: pa.Array, toxic: np.ndarray, size: int = 300, least_score: float = 6.0) -> np.ndarray:
     """Sorted hashes of up to ``size`` words whose share of toxic texts exceeds their share of the others by at least
     ``least_score`` standard errors."""
-    words, first = read_words(*utf8(texts))
-    if not len(words) or toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any():
         return np.empty(0, np.uint64)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    order = np.lexsort((owner, words))
-    words, owner = words[order], owner[order]
-    once = np.concatenate([[True], (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])])
-    found, code = np.unique(words[once], return_inverse=True)
-    bad, good = np.bincount(code, toxic[owner[once]]), np.bincount(code, ~toxic[owner[once]])
+    seen, start = [], 0
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):  # each text's distinct words
+        words, first = read_words(*utf8(part.column("text")))
+        seen += [(w := np.unique(words[a:b]), np.full(len(w), toxic[start + i])) for i, (a, b) in enumerate(zip(first[:-1], first[1:]))]
+        start += part.num_rows
+    words, bad_text = (np.concatenate(column) for column in zip(*seen))
+    found, code = np.unique(words, return_inverse=True)
+    bad, good = np.bincount(code, bad_text), np.bincount(code, ~bad_text)
     n_bad, n_good = toxic.sum(), (~toxic).sum()
     p = (bad + good) / (n_bad + n_good)
     score = (bad / n_bad - good / n_good) / np.sqrt(p * (1 - p) * (1 / n_bad + 1 / n_good) + 1e-12)
