@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from corate.llm.storage import checkpoint_folder
+
 
 class ArrayStore:
     """Named arrays in one new folder. Writing a name again replaces the whole array, so a repeated task does no harm."""
@@ -20,9 +22,8 @@ class ArrayStore:
 
     @classmethod
     def create(cls, spark: SparkSession) -> ArrayStore:
-        """A store in the session's checkpoint folder, or in its warehouse where that is unset."""
-        shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
-        store = cls(f"{shared}/arrays-{uuid.uuid4().hex}")
+        """A store in the session's checkpoint folder."""
+        store = cls(f"{checkpoint_folder(spark)}/arrays-{uuid.uuid4().hex}")
         files, path = store._files()
         files.create_dir(path)
         return store

@@ -179,6 +179,22 @@ def train_on_documents(docs: DataFrame, per_language: int = 300) -> LanguageMode
     return fit_language_model(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
+def _predictions(part: pa.RecordBatch, model: LanguageModel) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The language, its score and the number of words of every text; ``has_letter`` says which have a letter."""
+    languages = np.array([*model.languages, UNDETERMINED], object)
+    if len(languages) == 1:
+        return pa.array([UNDETERMINED] * part.num_rows), np.zeros(part.num_rows), np.diff(word_features(part.column("text")).first)
+    found, first = model.word_probabilities(part.column("text"))
+    sums = np.vstack([np.zeros((1, len(languages) - 1)), np.cumsum(found, axis=0, dtype=np.float64)])
+    shares = np.diff(sums[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]
+    known = part.column("has_letter").to_numpy(zero_copy_only=False)
+    best = np.where(known, shares.argmax(axis=1), len(languages) - 1)
+    return pa.array(languages[best], pa.string()), np.where(known, shares.max(axis=1), 0).clip(0, 1), np.diff(first)
+
+
+_HAS_LETTER = r"coalesce(text rlike '\\p{L}', false)"
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score, n_words)`` for every document of ``docs(doc_id, text)``.
 
@@ -188,19 +204,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
             for part in text_slices(batch, max_bytes=1 << 20):
-                found, first = shared.value.word_probabilities(part.column("text"))
-                sums = np.vstack([np.zeros((1, len(languages) - 1)), np.cumsum(found, axis=0, dtype=np.float64)])
-                shares = np.diff(sums[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]
-                known = part.column("has_letter").to_numpy(zero_copy_only=False) & (len(languages) > 1)
-                best = np.where(known, shares.argmax(axis=1) if len(languages) > 1 else 0, len(languages) - 1)
-                score = np.where(known, shares.max(axis=1, initial=0), 0).clip(0, 1)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(languages[best], pa.string()), pa.array(score), pa.array(np.diff(first))], ["doc_id", "lang_pred", "score", "n_words"])
-
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", has_letter.alias("has_letter")).mapInArrow(labelled, "doc_id long, lang_pred string, score double, n_words long")
+                language, score, words = _predictions(part, shared.value)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), language, pa.array(score), pa.array(words)], ["doc_id", "lang_pred", "score", "n_words"])
+
+    return docs.select("doc_id", "text", F.expr(_HAS_LETTER).alias("has_letter")).mapInArrow(labelled, "doc_id long, lang_pred string, score double, n_words long")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs(text, lang, ...)`` with ``lang`` set to the predicted language, without texts of no language."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, max_bytes=1 << 20):
+                language = _predictions(part, shared.value)[0]
+                labelled = part.select(docs.columns).set_column(docs.columns.index("lang"), "lang", language)
+                yield labelled.filter(pc.not_equal(language, UNDETERMINED))
+
+    return docs.withColumn("has_letter", F.expr(_HAS_LETTER)).mapInArrow(kept, docs.schema)
 
 
 def languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
