@@ -214,13 +214,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs(text, lang, ...)`` with ``lang`` set to the predicted language, without texts of no language."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    columns, shared = docs.columns, docs.sparkSession.sparkContext.broadcast(model)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, max_bytes=1 << 20):
                 language = _predictions(part, shared.value)[0]
-                labelled = part.select(docs.columns).set_column(docs.columns.index("lang"), "lang", language)
+                labelled = part.select(columns).set_column(columns.index("lang"), "lang", language)
                 yield labelled.filter(pc.not_equal(language, UNDETERMINED))
 
     return docs.withColumn("has_letter", F.expr(_HAS_LETTER)).mapInArrow(kept, docs.schema)

@@ -33,12 +33,12 @@ from corate.llm.words import constants, mix, shingle_hashes, text_slices, word_h
 
 @dataclass(frozen=True)
 class SketchParams:
-    """``percent``: least similarity of a link, in hundredths. With 20 bands of 5 registers, a pair at 0.85 shares no
-    band with probability 0.00001. ``base`` and ``rate`` set the scale of the registers (16 bits each)."""
+    """``percent``: least similarity of a link, in hundredths. With 24 bands of 5 registers, a pair at 0.8 shares no
+    band with probability 0.00007, one at 0.85 with probability 0.000001. ``base`` and ``rate`` set the scale of the registers (16 bits each)."""
 
-    percent: int = 85
+    percent: int = 80
     width: int = 5
-    bands: int = 20
+    bands: int = 24
     band_registers: int = 5
     base: float = 1.001
     rate: float = 20.0
@@ -216,4 +216,4 @@ def near_duplicate_groups(docs: DataFrame, params: SketchParams = SketchParams()
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, linked from a similarity of 0.85."""
-    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), SketchParams(percent=85))
