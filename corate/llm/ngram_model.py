@@ -188,6 +188,7 @@ def train_bigram_model(docs: DataFrame) -> BigramModel:
         shard, keys, counts = _merged(table)
         store.write(f"words-{shard}", keys)
         store.write(f"counts-{shard}", counts.astype(np.uint32))
+        store.write(f"contexts-{shard}", np.zeros((len(keys), 4), np.float32))  # stays if its words begin no pair
         return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
 
     words = _counted(docs, lambda text: _tokens(text)[0], word_bounds(shards)).groupBy("shard").applyInArrow(write_words, "shard int, words long, tokens long").collect()

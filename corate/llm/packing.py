@@ -125,7 +125,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, limit: int = 1024, fan_in:
     member = F.struct("doc_id", "piece", "start", "length", "ids_crc32", F.lit(0).cast("long").alias("offset"))
     bins = pieces.select(F.col("length").alias("fill"), F.array(member).alias("members"))
     done, left = bins.where(F.col("fill") == limit), bins.where(F.col("fill") < limit)
-    partitions, slack = left.rdd.getNumPartitions(), 4
+    partitions, slack = max(left.rdd.getNumPartitions(), 1), 4
     while True:
         fitted = saved(_fit_round(left, limit, slack))
         if partitions == 1:

@@ -57,6 +57,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SL
 
 def utf8(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts joined, and where each text begins (with the end as last entry). Null is empty."""
+    if not len(text):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     text = pc.fill_null(text, "").cast(pa.large_string())
     offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
     data = text.buffers()[2]
