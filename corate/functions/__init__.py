@@ -5,9 +5,7 @@ code generation; none needs a Python worker.
 """
 
 from corate.functions.numeric import (
-    FIXED_POINT_SCALE,
-    fixed_point,
-    from_fixed_point,
+    exact_sum,
     is_finite,
     safe_ratio,
 )
@@ -20,10 +18,8 @@ from corate.functions.text import (
 
 __all__ = [
     "DECIMAL_PATTERN",
-    "FIXED_POINT_SCALE",
     "INTEGER_PATTERN",
-    "fixed_point",
-    "from_fixed_point",
+    "exact_sum",
     "is_finite",
     "parse_decimal",
     "parse_long",

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIXED_POINT_SCALE = 1_000_000_000
-"""Contributions are summed as integer multiples of 1e-9."""
+_SCALE = 1_000_000_000
+"""Values are summed as integer multiples of 1e-9."""
 
-_FIXED_POINT_LIMIT = 9.0e9
-"""Largest magnitude a value may have before ``x * 1e9`` leaves the long range."""
+_LARGE = 9.0e9
+"""From this magnitude on, ``x * 1e9`` leaves the long range."""
 
 
 def is_finite(col: Column) -> Column:
@@ -22,19 +22,21 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def fixed_point(value: Column) -> Column:
-    """Round to the nearest multiple of 1e-9 and return it as a count of 1e-9 units.
+def exact_sum(value: Column) -> Column:
+    """The sum of a double column, each value first rounded to the nearest 1e-9.
 
-    Summing these longs is exact and independent of the order in which
-    partitions arrive, so scores and ranks are reproducible. A value beyond the
-    long range fails the job instead of saturating silently.
+    Whole parts and fractions are summed as longs, which is exact and
+    independent of the order in which partitions arrive, so scores and ranks
+    are reproducible. Values of 9e9 or more, whose doubles are coarser than
+    that rounding, are summed as they are.
     """
-    scaled = F.floor(value * F.lit(float(FIXED_POINT_SCALE)) + F.lit(0.5))
-    return F.when(F.abs(value) < F.lit(_FIXED_POINT_LIMIT), scaled.cast("long")).otherwise(
-        F.raise_error(F.lit("contribution too large for fixed-point summation"))
-    )
-
-
-def from_fixed_point(units: Column) -> Column:
-    """Turn a count of 1e-9 units back into a double."""
-    return units.cast("double") / F.lit(float(FIXED_POINT_SCALE))
+    large = F.abs(value) >= F.lit(_LARGE)
+    units = F.when(~large, F.floor(value * F.lit(float(_SCALE)) + F.lit(0.5)).cast("long")).otherwise(F.lit(0).cast("long"))
+    fraction = F.pmod(units, F.lit(_SCALE))
+    whole = F.sum(F.call_function("div", units - fraction, F.lit(_SCALE)))
+    rest = F.sum(fraction)
+    carried = F.when(
+        (F.abs(whole) < F.lit(int(_LARGE) - 1)) & (rest < F.lit(_SCALE * 200_000_000)),
+        (whole * F.lit(_SCALE) + rest).cast("double") / F.lit(float(_SCALE)),
+    ).otherwise(whole.cast("double") + rest.cast("double") / F.lit(float(_SCALE)))
+    return carried + F.sum(F.when(large, value).otherwise(F.lit(0.0)))

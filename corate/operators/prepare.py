@@ -95,13 +95,9 @@ def eligible_rows_sized(user_rows: DataFrame, items: DataFrame, hot_items: DataF
     return salted_join(user_rows, items.select("item_id"), "item_id", "left_semi", hot_items)
 
 
-def eligible_interactions(interactions: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Rows whose user and item both passed their gates, of any score, repeats kept."""
-    return (
-        interactions.join(items.select("item_id"), "item_id", "left_semi")
-        .join(users.select("user_id"), "user_id", "left_semi")
-        .select("user_id", "item_id", "score")
-    )
+def nonzero_rows_of_users(user_rows: DataFrame) -> DataFrame:
+    """Rows with a score other than zero, tested above the user join like ``positive_rows_of_users``."""
+    return user_rows.where(F.col("score") * F.col("user_rows") != 0)
 
 
 def positive_rows_of_users(user_rows: DataFrame) -> DataFrame:
@@ -124,16 +120,14 @@ def rank_seed_items(positive_rows: DataFrame, max_seed_items: int) -> DataFrame:
     )
 
 
-def split_seed_items(interactions: DataFrame, users: DataFrame, max_seed_items: int) -> DataFrame:
-    """``history(user_id, item_id, score, is_seed)`` for eligible users' positive rows.
+def latest_interactions(ratings: DataFrame) -> DataFrame:
+    """``(user_id, item_id, score, received_at)``: each user's latest row for each item.
 
-    Each user's positive rows are ordered by score descending, ties to the
-    smaller item id; the first ``max_seed_items`` are seeds, the rest
-    overflow. The item gate does not apply, so a rare item can take a seed
-    slot. The user gate bounds every window here by ``max_user_prefs`` rows.
+    Takes typed rows without nulls in the first three columns. Of rows received at
+    the same time the highest score wins. One aggregation, combined map side.
     """
-    positive = positive_interactions(interactions).join(users.select("user_id"), "user_id", "left_semi")
-    return rank_seed_items(positive, max_seed_items)
+    latest = F.max(F.struct("received_at", "score")).alias("latest")
+    return ratings.groupBy("user_id", "item_id").agg(latest).select("user_id", "item_id", "latest.score", "latest.received_at")
 
 
 def user_histories(interactions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions import fixed_point, from_fixed_point
+from corate.functions import exact_sum
 from corate.operators.skew import salted_join
 from corate.operators.topk import top_k_per_group
 
@@ -85,12 +85,12 @@ def distinct_contributions(contributions: DataFrame) -> DataFrame:
 def candidate_scores(contributions: DataFrame) -> DataFrame:
     """``(user_id, item_id, score)``: contributions summed per user and candidate.
 
-    Each contribution is rounded to the nearest 1e-9 and summed as a long, so
-    the total is exact and does not depend on partitioning. The sum is plain:
+    Each contribution is rounded to the nearest 1e-9, and the total is exact
+    and does not depend on partitioning. The sum is plain:
     not divided by total similarity, and zero or negative totals are kept.
     """
     return contributions.groupBy("user_id", "item_id").agg(
-        from_fixed_point(F.sum(fixed_point(F.col("contribution")))).alias("score")
+        exact_sum(F.col("contribution")).alias("score")
     )
 
 

@@ -7,9 +7,9 @@ the plan computes anyway (the gates), and each one's rows are spread over
 several salt values; the matching row of the small side is copied once per
 salt. Other keys keep salt 0 and are joined as usual.
 
-The hot-key list is a top-``max_keys`` by row count, so it has at most
-``max_keys`` rows and is broadcast. Keys beyond that list are still joined
-correctly, only without spreading.
+A key is hot only if it also holds more than one ``max_keys``-th of all rows.
+Fewer than ``max_keys`` keys can do so, which bounds the list that is
+broadcast, and no other key is a large part of the work.
 """
 
 from __future__ import annotations
@@ -22,16 +22,14 @@ SALT = "_salt"
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, hot_rows: int, max_keys: int) -> DataFrame:
-    """``(key, _salts)`` for the at most ``max_keys`` keys with more than ``hot_rows`` rows.
+    """``(key, _salts)`` for the keys with more than ``hot_rows`` rows and 1 in ``max_keys`` of all rows.
 
     ``_salts = ceil(rows / hot_rows)``, so each salted piece of a hot key holds
     about ``hot_rows`` rows.
     """
-    return (
-        counts.where(F.col(count_col) > hot_rows)
-        .orderBy(F.col(count_col).desc(), F.col(key))
-        .limit(max_keys)
-        .select(key, F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("int").alias(SALTS))
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.where((F.col(count_col) > hot_rows) & (F.col(count_col) * max_keys > total)).select(
+        key, F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("int").alias(SALTS)
     )
 
 

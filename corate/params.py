@@ -44,7 +44,7 @@ class Params:
     hot_key_rows: int = 1_000_000
     """Users or items with more rows than this are spread over several tasks in joins."""
     max_hot_keys: int = 10_000
-    """At most this many of the hottest keys are spread (the list is broadcast)."""
+    """Keys are spread only if they hold more than one in this many of all rows (the list is broadcast)."""
 
     def __post_init__(self) -> None:
         validate(self)

@@ -61,7 +61,8 @@ def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) ->
     hot_users = skew.hot_keys(per_user, "user_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
     hot_items = skew.hot_keys(per_item, "item_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
     user_rows = prepare.rows_of_users(interactions, users, hot_users)
-    rows = prepare.eligible_rows_sized(user_rows, items, hot_items)
+    # Every rated item has at least one row, so a gate of one needs no join.
+    rows = prepare.eligible_rows_sized(user_rows, items, hot_items) if params.min_item_rows > 1 else user_rows
     history = prepare.rank_seed_items(
         prepare.positive_rows_of_users(user_rows), params.max_seed_items
     )
@@ -74,14 +75,16 @@ def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
     With a positive similarity floor, zero rows are left out of the pairing:
     they only add zero products, and a pair made of zero products alone has
     cosine zero, below the floor. They still count in the gates and the norms.
+    Repeated rows give equal products, which count once, so they are merged
+    before they are paired; an account that repeats itself stays small.
     """
     rows = prepared.rows.select("user_id", "item_id", "score", "user_rows")
     if params.min_similarity > 0:
         # Size the pair buckets by the rows that are actually paired.
-        rows = prepared.rows.where(F.col("score") != 0).select(
+        rows = prepare.nonzero_rows_of_users(prepared.rows).select(
             "user_id", "item_id", "score", F.col("user_nonzero_rows").alias("user_rows")
         )
-    pairs = similarity.co_rated_pairs(rows, params.pair_chunk_rows)
+    pairs = similarity.co_rated_pairs(rows.distinct(), params.pair_chunk_rows)
     dots = similarity.pair_dot_products(similarity.distinct_pair_products(pairs))
     cosines = similarity.pair_cosine(dots, similarity.item_squared_norms(prepared.rows))
     return similarity.threshold_pairs(cosines, params.min_similarity)
@@ -151,6 +154,25 @@ def recommend(
     return recommendations_from(prepare_interactions(interactions, params), neighbors, params)
 
 
+def tagged(neighbors: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Both outputs as one table ``(kind, key, id, value, rank)``."""
+    nb = neighbors.select(
+        F.lit("neighbor").alias("kind"),
+        F.col("item_id").alias("key"),
+        F.col("neighbor_id").alias("id"),
+        F.col("similarity").alias("value"),
+        "rank",
+    )
+    rec = recommendations.select(
+        F.lit("recommendation").alias("kind"),
+        F.col("user_id").alias("key"),
+        F.col("item_id").alias("id"),
+        F.col("score").alias("value"),
+        "rank",
+    )
+    return nb.unionByName(rec)
+
+
 class Model:
     """Both outputs of one fit, sharing their intermediates.
 
@@ -177,21 +199,7 @@ class Model:
 
     def tagged(self) -> DataFrame:
         """Both outputs as one table ``(kind, key, id, value, rank)``."""
-        nb = self.item_neighbors.select(
-            F.lit("neighbor").alias("kind"),
-            F.col("item_id").alias("key"),
-            F.col("neighbor_id").alias("id"),
-            F.col("similarity").alias("value"),
-            "rank",
-        )
-        rec = self.recommendations.select(
-            F.lit("recommendation").alias("kind"),
-            F.col("user_id").alias("key"),
-            F.col("item_id").alias("id"),
-            F.col("score").alias("value"),
-            "rank",
-        )
-        return nb.unionByName(rec)
+        return tagged(self.item_neighbors, self.recommendations)
 
     def unpersist(self) -> None:
         for df in self._cached:

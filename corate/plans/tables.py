@@ -279,22 +279,19 @@ def fit_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prepared = _prepared(spark, tables_dir)
     neighbors = recommender.neighbors_from(prepared, DEFAULTS)
-    recs = recommender.recommendations_from(prepared, neighbors, DEFAULTS)
-    nb = neighbors.select(
-        F.lit("neighbor").alias("kind"),
-        F.col("item_id").alias("key"),
-        F.col("neighbor_id").alias("id"),
-        F.col("similarity").alias("value"),
-        "rank",
-    )
-    rec = recs.select(
-        F.lit("recommendation").alias("kind"),
-        F.col("user_id").alias("key"),
-        F.col("item_id").alias("id"),
-        F.col("score").alias("value"),
-        "rank",
-    )
-    return nb.unionByName(rec)
+    return recommender.tagged(neighbors, recommender.recommendations_from(prepared, neighbors, DEFAULTS))
+
+
+def latest_ratings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current rating of each item: the latest usable one received."""
+    return prepare.latest_interactions(as_interactions(read_table(spark, tables_dir, "ratings"), on_invalid="drop", keep=("received_at",)))
+
+
+def item_neighbors_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item neighbours over the latest ratings, beside each pair's cosine over all ratings."""
+    latest = latest_ratings_query(spark, tables_dir).select("user_id", "item_id", "score")
+    both = similarity.symmetrize_pairs(pair_cosine_query(spark, tables_dir)).withColumnRenamed("cosine", "cosine_all_rows")
+    return recommender.item_neighbors(latest).join(both, ["item_id", "neighbor_id"], "left")
 
 
 def neighbor_lists_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -283,3 +283,20 @@ SELECT * FROM (
   FROM ({TOP_K_PER_GROUP_SQL}))
 WHERE rank <= 5
 """
+
+# ---------------------------------------------------------------- latest ratings
+
+LATEST_RATINGS_SQL = """
+SELECT user_id, item_id, score, received_at AT TIME ZONE 'UTC' AS received_at FROM (
+  SELECT user_id, item_id, score, received_at,
+    row_number() OVER (PARTITION BY user_id, item_id ORDER BY received_at DESC, score DESC) AS place
+  FROM ratings
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(score))
+WHERE place = 1"""
+
+ITEM_NEIGHBORS_LATEST_SQL = (
+    recommender_ctes(f"SELECT user_id, item_id, score FROM ({LATEST_RATINGS_SQL})", _D)
+    + f""" SELECT n.item_id, n.neighbor_id, n.cosine, n.similarity, n.rank, c.cosine AS cosine_all_rows
+FROM neighbors n LEFT JOIN ({PAIR_COSINE_SQL}) c
+  ON c.item_a = least(n.item_id, n.neighbor_id) AND c.item_b = greatest(n.item_id, n.neighbor_id)"""
+)

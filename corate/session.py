@@ -20,8 +20,8 @@ ADAPTIVE_SETTINGS = {
     # ... even where a later window or aggregate on the same key then needs
     # one more shuffle: that shuffle carries only the rows the join keeps.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep the top-k limit inside each map task before the shuffle.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    # Keep the top-k limit inside each map task before the shuffle, for any k.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
 }
 
 

@@ -3,7 +3,6 @@
 from corate.sources.interactions import as_interactions
 from corate.sources.rating_lines import (
     parse_rating_lines,
-    read_interactions_text,
     read_rating_lines,
     rejected_rating_lines,
 )
@@ -13,7 +12,6 @@ __all__ = [
     "as_interactions",
     "format_ranked_lists",
     "parse_rating_lines",
-    "read_interactions_text",
     "read_rating_lines",
     "rejected_rating_lines",
     "write_report",

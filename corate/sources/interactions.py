@@ -37,18 +37,20 @@ def as_interactions(
     item_col: str = "item_id",
     score_col: str = "score",
     on_invalid: str = "fail",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Project a table of triples to ``interactions(user_id long, item_id long, score double)``.
 
     Rows with a null id, or a null, NaN or infinite score, fail the job
     (``on_invalid="fail"``) or are skipped (``on_invalid="drop"``). Zero,
     negative and outlier scores are kept, and repeated rows stay repeated.
-    Other columns are pruned, so a Parquet source reads only these three.
+    Columns other than those in ``keep`` are pruned, so a Parquet source reads only what is used.
     """
     out = df.select(
         F.col(user_col).cast("long").alias("user_id"),
         F.col(item_col).cast("long").alias("item_id"),
         F.col(score_col).cast("double").alias("score"),
+        *keep,
     )
     valid = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & is_finite(F.col("score"))
     message = F.format_string(

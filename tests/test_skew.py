@@ -34,10 +34,10 @@ def test_salted_join_equals_plain_join(spark, big, small, how, hot_rows, max_key
     assert rows_of(got) == rows_of(big.join(right, "k", how))
 
 
-def test_hot_keys_are_bounded_and_ordered(spark, big):
+def test_hot_keys_hold_a_share_of_all_rows(spark, big):
     counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     assert [(r.k, r._salts) for r in hot_keys(counts, "k", "n", 10, 5).collect()] == [(1, 7)]
-    assert hot_keys(counts, "k", "n", 0, 2).count() == 2
+    assert hot_keys(counts, "k", "n", 4, 1).count() == 0
     assert hot_keys(counts, "k", "n", 1000, 5).count() == 0
 
 
