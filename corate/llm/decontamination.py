@@ -128,6 +128,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, params: SeedParams
     ``docs(doc_id, text)``, with its longest overlap. Clean documents have no row.
 
     Null, empty and very short texts on either side match nothing: a benchmark text needs as many words as a mask.
+    Neither do rows without an id. Repeated rows count once, and other columns are ignored.
     """
     seeds = saved(benchmark_seeds(benchmark, params))
     items = text_words(benchmark, "item_id", "item").dropDuplicates()

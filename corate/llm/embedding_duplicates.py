@@ -47,14 +47,16 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``(vec_id, space, vector, digest)`` for vectors that can link: with a label, without null, NaN or infinite
-    components and not all zero. Only vectors of one label and one length share a ``space``."""
+def named_vectors(embeddings: DataFrame) -> DataFrame:
+    """``(vec_id, space, vector, digest)`` for every row. Only vectors of one label and one length share a ``space``.
+    ``digest`` names the vector within it. It is null for vectors that cannot link: those without an id or a label, with
+    null, NaN or infinite components, or all zero."""
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = embeddings.where(F.col("label").isNotNull() & sound & F.exists(vector, lambda x: x != 0))
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & sound & F.exists(vector, lambda x: x != 0)
     space = F.xxhash64("label", F.size("embedding"))
-    return usable.select("vec_id", space.alias("space"), vector.alias("vector")).withColumn("digest", F.concat_ws(":", F.xxhash64("space", "vector"), F.xxhash64("vector", F.lit(1))))
+    digest = F.concat_ws(":", F.xxhash64(space, vector), F.xxhash64(vector, F.lit(1)))
+    return embeddings.select("vec_id", space.alias("space"), vector.alias("vector"), F.when(usable, digest).alias("digest"))
 
 
 def _nearest(cosines: np.ndarray, n: int) -> np.ndarray:
@@ -176,11 +178,11 @@ def near_duplicate_vectors(embeddings: DataFrame, params: GraphParams = GraphPar
     """``(vec_id, n_links, component_id, kept)`` for every row of ``embeddings(vec_id, embedding, label)``.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest ``vec_id`` reachable over
-    links, and ``kept`` marks the vector that stands for its group. Vectors without a label, null, all zero, or with
-    null or non-finite components link with nothing. Other columns are ignored.
+    links, and ``kept`` marks the vector that stands for its group. Vectors without an id or a label, null, all zero, or
+    with null or non-finite components link with nothing. A repeated row is another vector. Other columns are ignored.
     """
-    usable = usable_vectors(embeddings)
-    points = saved(usable.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("space").alias("space"), F.first("vector").alias("vector")))
+    named = named_vectors(embeddings)
+    points = saved(named.where("digest is not null").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("space").alias("space"), F.first("vector").alias("vector")))
     pairs = saved(leaf_neighbours(points.select("id", "space", "vector"), params))
     links = pairs.where(F.col("cosine") >= params.least).select("a", "b")
     lists, n = saved(nearest_lists(pairs, params.neighbours)), params.neighbours
@@ -195,10 +197,9 @@ def near_duplicate_vectors(embeddings: DataFrame, params: GraphParams = GraphPar
         lists = saved(nearest_lists(lists.union(met), n))
     counts = count_links(grouped.join(groups.select("id"), "id", "left_semi"), params)
     found = saved(grouped.join(counts, "id", "left").select("digest", "group", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = usable.select("vec_id", "digest").join(found, "digest").select(F.col("vec_id").alias("usable_id"), "group", "n_links")
     component = F.coalesce("group", "vec_id")
-    return embeddings.select("vec_id").join(linked, F.col("vec_id") == F.col("usable_id"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+    return named.select("vec_id", "digest").join(found, "digest", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )
 
 

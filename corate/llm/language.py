@@ -179,15 +179,15 @@ def train_on_documents(docs: DataFrame, per_language: int = 300) -> LanguageMode
     return fit_language_model(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
-def _predictions(part: pa.RecordBatch, model: LanguageModel) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The language, its score and the number of words of every text; ``has_letter`` says which have a letter."""
+def _predictions(text: pa.Array, has_letter: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The language, its score and the number of words of every text."""
     languages = np.array([*model.languages, UNDETERMINED], object)
     if len(languages) == 1:
-        return pa.array([UNDETERMINED] * part.num_rows), np.zeros(part.num_rows), np.diff(word_features(part.column("text")).first)
-    found, first = model.word_probabilities(part.column("text"))
+        return pa.array([UNDETERMINED] * len(text), pa.string()), np.zeros(len(text)), np.diff(word_features(text).first)
+    found, first = model.word_probabilities(text)
     sums = np.vstack([np.zeros((1, len(languages) - 1)), np.cumsum(found, axis=0, dtype=np.float64)])
     shares = np.diff(sums[first], axis=0) / np.maximum(np.diff(first), 1)[:, None]
-    known = part.column("has_letter").to_numpy(zero_copy_only=False)
+    known = has_letter.to_numpy(zero_copy_only=False)
     best = np.where(known, shares.argmax(axis=1), len(languages) - 1)
     return pa.array(languages[best], pa.string()), np.where(known, shares.max(axis=1), 0).clip(0, 1), np.diff(first)
 
@@ -206,7 +206,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, max_bytes=1 << 20):
-                language, score, words = _predictions(part, shared.value)
+                language, score, words = _predictions(part.column("text"), part.column("has_letter"), shared.value)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), language, pa.array(score), pa.array(words)], ["doc_id", "lang_pred", "score", "n_words"])
 
     return docs.select("doc_id", "text", F.expr(_HAS_LETTER).alias("has_letter")).mapInArrow(labelled, "doc_id long, lang_pred string, score double, n_words long")
@@ -215,15 +215,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs(text, lang, ...)`` with ``lang`` set to the predicted language, without texts of no language."""
     columns, shared = docs.columns, docs.sparkSession.sparkContext.broadcast(model)
+    has_letter = "_".join([max(columns, key=len), "has_letter"])  # longer than every other name
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, max_bytes=1 << 20):
-                language = _predictions(part, shared.value)[0]
+                language = _predictions(part.column("text"), part.column(has_letter), shared.value)[0]
                 labelled = part.select(columns).set_column(columns.index("lang"), "lang", language)
                 yield labelled.filter(pc.not_equal(language, UNDETERMINED))
 
-    return docs.withColumn("has_letter", F.expr(_HAS_LETTER)).mapInArrow(kept, docs.schema)
+    return docs.withColumn(has_letter, F.expr(_HAS_LETTER)).mapInArrow(kept, docs.schema)
 
 
 def languages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def _document_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.
 
 def sketched_documents(docs: DataFrame, params: SketchParams) -> DataFrame:
     """``(doc_id, n_shingles, digest, bands)``: ``digest`` names the exact set, ``bands`` has a hash of each band.
-    Both are null for a document without words."""
+    Both are null for a document without words or without an id."""
     band_factors = constants(params.band_registers, 4)
     band_seeds = constants(params.bands, 5)
 
@@ -104,8 +104,8 @@ def sketched_documents(docs: DataFrame, params: SketchParams) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, shingles in _document_sets(batch, params.width):
-                if not len(shingles):
-                    rows.append((doc_id, 0, None, None))
+                if doc_id is None or not len(shingles):
+                    rows.append((doc_id, len(shingles), None, None))
                     continue
                 registers = sketch(shingles, params).astype(np.uint64).reshape(params.bands, -1)
                 bands = mix((registers * band_factors).sum(axis=1, dtype=np.uint64) + band_seeds)
@@ -129,7 +129,7 @@ def document_sets(docs: DataFrame, bitmap: np.ndarray, params: SketchParams) ->
                 rows = list(_document_sets(part, params.width))
                 yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].view(np.int64) for r in rows], pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -183,10 +183,11 @@ def near_duplicate_groups(docs: DataFrame, params: SketchParams = SketchParams()
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document itself included, and ``kept`` marks
     the document that stands for its group. Null, empty and blank texts have no shingles and link with nothing; equal
-    texts always share a group. Rows with an equal ``doc_id`` are taken as they are. Other columns are ignored.
+    texts always share a group. A document without an id links with nothing and is kept. Rows with an equal ``doc_id``
+    are taken as they are. Other columns are ignored.
     """
     sketches = saved(sketched_documents(docs, params))
-    classes = saved(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")).select("digest", "first.*"))
+    classes = saved(sketches.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")).select("digest", "first.*"))
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     candidates = banded.join(leaders, "band").where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
@@ -211,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, params: SketchParams = SketchParams()
     groups = connected_components(confirmed).withColumnsRenamed({"node": "first_id", "component": "group_id"})
     named = saved(classes.select("digest", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left"))
     component = F.coalesce("group_id", "first_id", "doc_id")
-    return sketches.join(named, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return sketches.join(named, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

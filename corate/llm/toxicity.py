@@ -130,8 +130,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, lexicon_texts: int = 3000
     """``(doc_id, score)`` for every document of ``docs(doc_id, text)``, learned from ``labels(doc_id, toxic)``.
 
     ``toxic`` is 1 or 0; other values teach nothing. The lexicon comes from about ``lexicon_texts`` texts of each
-    label, the trees and the calibration from about ``tree_rows`` labelled rows each. If the labels are all alike, or
-    there are none, every score is their mean or 0. Null and empty texts are scored like any other text.
+    label, the trees and the calibration from about ``tree_rows`` labelled rows each. If either of these lacks one of the
+    labels, there is nothing to tell them apart by, and every score is the mean of all labels, or 0 without labels. Null
+    and empty texts are scored like any other text.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
     sample = labelled_sample(labels, "doc_id", "toxic", lexicon_texts)
@@ -140,11 +141,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, lexicon_texts: int = 3000
 
     features = saved(document_features(docs, lexicon)).withColumn("features", array_to_vector("features"))
     n, mean = labels.agg(F.count("*"), F.avg("toxic")).first()
-    if not n or mean in (0, 1):
-        return features.select("doc_id", F.lit(float(mean or 0)).alias("score"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
-    share = int(1_000_000 * min(0.5, tree_rows / n))
+    share = int(1_000_000 * min(0.5, tree_rows / max(n, 1)))
     labelled = saved(features.join(labels.where(place < 2 * share), "doc_id").coalesce(4))
+    if labelled.select("toxic", place < share).distinct().count() < 4:
+        return features.select("doc_id", F.lit(float(mean or 0)).alias("score"))
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=0).fit(labelled.where(place < share))
     raw = vector_to_array("rawPrediction")[1].alias("raw")
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(trees.transform(labelled.where(place >= share)).select("toxic", raw))

@@ -50,6 +50,16 @@ def test_odd_rows_and_empty_tables(spark, name):
     assert OPERATORS[name](documents(spark, ["x"]).where("doc_id < 0")) == []
 
 
+@pytest.mark.parametrize("name", [*OPERATORS, "known languages"])
+def test_null_ids_repeated_rows_and_clashing_names(spark, name):
+    text = "the host near the river answers at 10.0.0.1 all day long"
+    rows = [(None, text, "en", "x"), (None, text, None, None), (1, text, "en", None), (2, None, None, None), (3, text + " now", "en", "y"), (3, text + " now", "en", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, has_letter string")
+    operators = OPERATORS | {"known languages": lambda docs: language.keep_known_languages(docs, language.train_on_documents(docs)).collect()}
+    kept = [None, None, 1, 3, 3] if name == "known languages" else [None, None, 1, 2, 3, 3]
+    assert sorted((r["doc_id"] for r in operators[name](docs)), key=lambda i: i or 0) == kept
+
+
 def test_near_duplicates_match_direct_comparison(spark):
     chance = random.Random(0)
     texts = list(ODD_TEXTS)
@@ -176,3 +186,5 @@ def test_toxicity_learns_the_words_of_toxic_texts(spark):
         labels.append((i, int(toxic)))
     scores = toxicity.score_toxicity(documents(spark, texts), spark.createDataFrame(labels[:300], "doc_id long, toxic int")).collect()
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scores if r["doc_id"] >= 300)
+    few = spark.createDataFrame([(1, 0), (4, 1), (None, 1), (5, None)], "doc_id long, toxic int")
+    assert {r["score"] for r in toxicity.score_toxicity(documents(spark, texts[:9]), few).collect()} == {2 / 3}

@@ -52,3 +52,6 @@ def test_vectors_match_direct_comparison(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(table).collect()}
     assert found == {i: (len(links[i]), group[i], group[i] == i) for i in links}
     assert near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
+    odd = spark.createDataFrame([(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (5, [1.0, 0.1], 1)], "vec_id long, embedding array<double>, label int")
+    rows = [(r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(odd).collect()]
+    assert sorted(rows, key=lambda r: r[0] or 0) == [(None, 0, None, True)] * 2 + [(4, 2, 4, True)] * 2 + [(5, 2, 4, False)]
