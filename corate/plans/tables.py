@@ -8,6 +8,8 @@ score skipped), except ``interactions_from_ratings_query``, which fails on them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,21 @@ from corate.operators import prepare, scoring, similarity
 from corate.operators.nesting import to_ranked_lists
 from corate.operators.topk import merge_top_k, top_k_per_group
 from corate.params import DEFAULTS, STRICT_GATES, Params
-from corate.plans import recommender
+from corate.plans import recommender, serving
+from corate.plans.evaluation import evaluate
 from corate.sources import (
     as_interactions,
     format_ranked_lists,
     parse_rating_lines,
     rejected_rating_lines,
 )
+from corate.storage import shared_folder
+from corate.streaming.refresh import refresh_recommendations
 
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "product"]
 CANDIDATE_COLUMNS = ["user_id", "source_id", "item_id", "similarity", "score"]
 SHARD_TOP_K = 5
+LAST_FIT = "2026-06-01 00:00:00 UTC"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -294,6 +300,37 @@ def item_neighbors_latest_query(spark: SparkSession, tables_dir: str) -> DataFra
     return recommender.item_neighbors(latest).join(both, ["item_id", "neighbor_id"], "left")
 
 
+def recommend_every_user_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A list of 100 items on offer for every user, personal ones first, then popular ones."""
+    interactions = ratings_interactions(spark, tables_dir)
+    return serving.recommend_every_user(interactions, candidate_scores_query(spark, tables_dir), read_table(spark, tables_dir, "catalog"))
+
+
+def explain_recommendations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each weighted recommendation the user's own item that speaks for it most."""
+    prepared = _prepared(spark, tables_dir)
+    contributions = recommender.contributions_from(prepared, recommender.neighbors_from(prepared, DEFAULTS), DEFAULTS)
+    return serving.explain_recommendations(contributions, DEFAULTS.num_recommendations)
+
+
+def evaluate_recommender_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each user's last liked item comes back, by method and similarity floor."""
+    return evaluate(latest_ratings_query(spark, tables_dir))
+
+
+def refresh_recommendations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists of the users with ratings since the last fit, which are read as a stream."""
+    state_dir = f"{shared_folder(spark)}/refresh-{uuid.uuid4().hex}"
+    ratings = read_table(spark, tables_dir, "ratings")
+    # As a pattern the path may name one file; a plain path must be a folder.
+    stream = spark.readStream.schema(ratings.schema).parquet(f"{tables_dir.rstrip('/')}/ratings.parquet*")
+    fitted = F.expr(f"timestamp '{LAST_FIT}'")
+    history = as_interactions(ratings.where(F.col("received_at") < fitted), on_invalid="drop")
+    new_ratings = as_interactions(stream.where(F.col("received_at") >= fitted), on_invalid="drop")
+    recommender.item_neighbors(history).write.parquet(f"{state_dir}/neighbors")
+    return refresh_recommendations(new_ratings, history, spark.read.parquet(f"{state_dir}/neighbors"), state_dir)
+
+
 def neighbor_lists_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's neighbours as one best-first list."""
     return to_ranked_lists(

@@ -16,10 +16,11 @@ LENIENT_RATINGS = (
 )
 
 
-def recommender_ctes(source: str, p: Params) -> str:
+def recommender_ctes(source: str, p: Params, model: str = "neighbors") -> str:
     """``WITH`` clauses for every stage of the recommender over ``source`` rows.
 
-    ``source`` is a query returning ``(user_id, item_id, score)``. The stages
+    ``source`` is a query returning ``(user_id, item_id, score)``, ``model`` the
+    neighbour table that candidates come from. The stages
     are named ``users``, ``items``, ``kept``, ``norms``, ``pairs``, ``dpairs``,
     ``dots``, ``cosines``, ``passed``, ``edges``, ``topnb``, ``neighbors``,
     ``history``, ``sources``, ``candidates``, ``unseen``, ``contribs``,
@@ -73,7 +74,7 @@ sources AS (
     WHERE NOT h.is_seed AND h.user_id = k.user_id AND h.item_id = k.item_id)),
 candidates AS (
   SELECT s.user_id, s.item_id AS source_id, n.neighbor_id AS item_id, n.similarity, s.score
-  FROM sources s JOIN neighbors n ON n.item_id = s.item_id),
+  FROM sources s JOIN {model} n ON n.item_id = s.item_id),
 unseen AS (
   SELECT c.* FROM candidates c WHERE NOT EXISTS (
     SELECT 1 FROM history h
@@ -300,3 +301,88 @@ ITEM_NEIGHBORS_LATEST_SQL = (
 FROM neighbors n LEFT JOIN ({PAIR_COSINE_SQL}) c
   ON c.item_a = least(n.item_id, n.neighbor_id) AND c.item_b = greatest(n.item_id, n.neighbor_id)"""
 )
+
+# ---------------------------------------------------------------- serving
+
+EXPLAIN_RECOMMENDATIONS_SQL = _on_ratings(
+    _D,
+    """, weights AS (
+  SELECT user_id, source_id, item_id,
+    CAST(sum(CAST(floor(contribution * 1e9 + 0.5) AS BIGINT)) AS DOUBLE) / 1e9 AS weight
+  FROM dcontribs GROUP BY ALL),
+best AS (
+  SELECT * FROM weights WHERE weight > 0
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY weight DESC, source_id) = 1)
+SELECT r.user_id, r.item_id, r.rank, b.source_id AS because_item_id, b.weight
+FROM recs r LEFT JOIN best b ON b.user_id = r.user_id AND b.item_id = r.item_id""",
+)
+
+RECOMMEND_EVERY_USER_SQL = _on_ratings(
+    _D,
+    """, personal AS (
+  SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank
+  FROM scores WHERE score > 0 AND item_id IN (SELECT item_id FROM catalog)
+  QUALIFY rank <= 100),
+popular AS (
+  SELECT item_id, count(DISTINCT user_id) AS n FROM src
+  WHERE score > 0 AND item_id IN (SELECT item_id FROM catalog) GROUP BY item_id),
+people AS (
+  SELECT s.user_id, count(DISTINCT p.item_id) AS listed
+  FROM (SELECT DISTINCT user_id FROM src) s LEFT JOIN personal p ON p.user_id = s.user_id GROUP BY s.user_id),
+had AS (SELECT user_id, item_id FROM src UNION SELECT user_id, item_id FROM personal),
+filled AS (
+  SELECT u.user_id, i.item_id,
+    u.listed + row_number() OVER (PARTITION BY u.user_id ORDER BY i.n DESC, i.item_id) AS rank
+  FROM people u CROSS JOIN popular i ANTI JOIN had h ON h.user_id = u.user_id AND h.item_id = i.item_id)
+SELECT user_id, item_id, rank, 'personal' AS origin FROM personal
+UNION ALL SELECT user_id, item_id, rank, 'popular' FROM filled WHERE rank <= 100""",
+)
+
+_HISTORY = f"{LENIENT_RATINGS} AND received_at < TIMESTAMP '2026-06-01 00:00:00'"
+_FITTED = f"({recommender_ctes(_HISTORY, _D)} SELECT * FROM neighbors)"
+
+REFRESH_RECOMMENDATIONS_SQL = (
+    recommender_ctes(LENIENT_RATINGS, _D, _FITTED)
+    + f"""SELECT user_id, item_id, score, rank FROM recs WHERE user_id IN (
+  SELECT user_id FROM ratings WHERE received_at >= TIMESTAMP '2026-06-01 00:00:00'
+  AND item_id IS NOT NULL AND isfinite(score))"""
+)
+
+# ---------------------------------------------------------------- evaluation
+
+_HELD_OUT = f"""
+SELECT user_id, item_id FROM ({LATEST_RATINGS_SQL}) WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY received_at DESC, item_id) = 1"""
+_TRAINING = f"""
+SELECT user_id, item_id, score FROM ({LATEST_RATINGS_SQL})
+WHERE (user_id, item_id) NOT IN (SELECT (user_id, item_id) FROM ({_HELD_OUT}))"""
+_POPULAR_LISTS = f"""
+SELECT u.user_id, i.item_id, row_number() OVER (PARTITION BY u.user_id ORDER BY i.n DESC, i.item_id) AS rank
+FROM ({_HELD_OUT}) u CROSS JOIN (SELECT item_id, count(*) AS n FROM ({_TRAINING}) WHERE score > 0 GROUP BY item_id) i
+ANTI JOIN ({_TRAINING}) t ON t.user_id = u.user_id AND t.item_id = i.item_id
+QUALIFY rank <= 100"""
+
+
+def _quality_sql(method: str, floor: float, lists: str) -> str:
+    return f"""
+SELECT '{method}' AS method, CAST({floor} AS DECIMAL(2, 1)) AS min_similarity, count(*) AS users,
+  count(served) AS served, count(hit) AS hits, count(hit) / nullif(count(*), 0) AS hit_rate,
+  coalesce(sum(1 / hit), 0) / nullif(count(*), 0) AS mrr
+FROM (
+  SELECT h.user_id, max(l.user_id) AS served, min(CASE WHEN l.item_id = h.item_id THEN l.rank END) AS hit
+  FROM ({_HELD_OUT}) h LEFT JOIN ({lists}) l ON l.user_id = h.user_id GROUP BY h.user_id)"""
+
+
+EVALUATE_RECOMMENDER_SQL = " UNION ALL ".join(
+    [_quality_sql("popular", 0.0, _POPULAR_LISTS)]
+    + [
+        _quality_sql(
+            method,
+            floor,
+            recommender_ctes(_TRAINING, _D.with_(min_similarity=floor, boolean_data=method == "boolean"))
+            + "SELECT user_id, item_id, rank FROM recs",
+        )
+        for floor in (0.1, 0.2, 0.4)
+        for method in ("weighted", "boolean")
+    ]
+)

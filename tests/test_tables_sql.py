@@ -50,7 +50,7 @@ def tables_dir(request, data_dir):
 @pytest.fixture(scope="module")
 def duck(tables_dir):
     con = duckdb.connect()
-    for t in ("ratings", "rating_lines", "shard_candidates"):
+    for t in ("ratings", "rating_lines", "shard_candidates", "catalog"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
