@@ -27,6 +27,9 @@ from corate.llm.words import text_slices
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: Texts that are one token wherever they stand, as in the vocabulary's own tokenizer.
+WHOLE_TOKENS = {"<|endoftext|>": 50256}
+
 END_TOKEN = 2
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,15 +40,15 @@ _BIN = "fill long, members array<struct<doc_id long, piece int, start long, leng
 
 @lru_cache
 def tokenizer(ranks_file: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of base64 tokens and their ids; special tokens in a text are ordinary text."""
+    """The tokenizer of a file of base64 tokens and their ids."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=WHOLE_TOKENS)
 
 
 def token_ids(text: str, ranks_file: str) -> np.ndarray:
     """The document's ids with the end token."""
-    return np.array([*tokenizer(ranks_file).encode_ordinary(text), END_TOKEN], "<u4")
+    return np.array([*tokenizer(ranks_file).encode(text, allowed_special="all"), END_TOKEN], "<u4")
 
 
 def document_pieces(docs: DataFrame, ranks_file: str, limit: int) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import tokenizers
 
 from corate.llm import decontamination, language, near_duplicates, ngram_model, packing, personal_data, sharding, toxicity
 
@@ -150,6 +151,13 @@ def test_model_scores_match_the_formulas(spark):
         assert row["score"] == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip(["<s>", *t], t)))
 
 
+def test_ids_are_those_of_the_vocabulary_file():
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    mark = "<|endoftext|>"  # scraped texts hold it; these are made up for the test
+    for text in (mark, f"one {mark} two", f"one  {mark}\n\n two{mark}{mark}  ", f"a <|endoftext |> b {mark[:-1]}", "it's  12 é\n"):
+        assert packing.token_ids(text, ranks_file()).tolist() == [*whole.encode(text).ids, packing.END_TOKEN]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     chance = random.Random(4)
     texts = [*ODD_TEXTS, *(" ".join(chance.choices(["alpha", "beta", "12", "é"], k=chance.randrange(60))) for _ in range(80))]
