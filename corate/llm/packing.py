@@ -1,10 +1,10 @@
 """Packing documents into token sequences of a fixed length by hierarchical best fit.
 
 Every document is tokenized, closed with an end token and, if longer than a sequence, cut so that only its first piece
-may be short. Full pieces are sequences of their own. The short ones are packed in rounds: each partition fits its
-items, largest first, into the fullest sequence that still has room, and gives out the sequences that are nearly full.
-Those with more room left become items themselves, meet those of other partitions in the next round, and are fitted
-again. Partitions get fewer and "nearly full" gets looser from round to round, so little is left for the last one.
+may be short. Full pieces are sequences of their own. Each partition fits the short ones, largest first, into the fullest
+sequence that still has room. That leaves it at most one sequence that is no more than half full, since two of them
+would have been joined. These few, and as many of the emptiest others, are fitted once more across all partitions. No
+other two sequences could share a place, so all the rest stay with the tasks that made them.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def best_fit(sizes: list[int], limit: int) -> list[list[int]]:
     return bins
 
 
-def _fit_round(bins: DataFrame, limit: int, slack: int) -> DataFrame:
+def _fitted(bins: DataFrame, limit: int, slack: int = 4) -> DataFrame:
     """The items of each partition fitted together. What has more than ``slack`` tokens of room stays with the
     partition until its last rows have come, so a partition never holds more than one batch and these."""
 
@@ -117,26 +117,21 @@ def _fit_round(bins: DataFrame, limit: int, slack: int) -> DataFrame:
     return bins.mapInArrow(fitted, _BIN)
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, limit: int = 1024, fan_in: int = 8) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, limit: int = 1024) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`` for every piece of every document.
 
     ``start`` counts the document's tokens before the piece, ``ids_crc32`` is taken over its ids as little-endian
-    32-bit integers, ``offset`` is its place in the sequence. A null or empty text is a lone end token. ``fan_in``
-    partitions meet in one from round to round.
+    32-bit integers, ``offset`` is its place in the sequence. A null or empty text is a lone end token.
     """
     pieces = saved(document_pieces(docs, ranks_file, limit))
     member = F.struct("doc_id", "piece", "start", "length", "ids_crc32", F.lit(0).cast("long").alias("offset"))
     bins = pieces.select(F.col("length").alias("fill"), F.array(member).alias("members"))
-    done, left = bins.where(F.col("fill") == limit), bins.where(F.col("fill") < limit)
-    partitions, slack = max(left.rdd.getNumPartitions(), 1), 4
-    while True:
-        fitted = saved(_fit_round(left, limit, slack))
-        if partitions == 1:
-            done = done.union(fitted)
-            break
-        done = done.union(fitted.where(F.col("fill") >= limit - slack))
-        partitions, slack = -(-partitions // fan_in), slack * 4
-        left = fitted.where(F.col("fill") < limit - slack // 4).coalesce(partitions)
+    fitted = saved(_fitted(bins.where(F.col("fill") < limit), limit).withColumn("bin", F.monotonically_increasing_id()))
+    low = fitted.where(F.col("fill") <= limit // 2)
+    emptiest = fitted.where(F.col("fill") > limit // 2).orderBy("fill", "bin").limit(low.count())  # one for each low one
+    again = saved(low.union(emptiest).coalesce(1))  # at most two rows a partition
+    others = fitted.join(F.broadcast(again.select("bin")), "bin", "left_anti").select("fill", "members")
+    done = bins.where(F.col("fill") == limit).union(others).union(saved(_fitted(again.select("fill", "members"), limit)))
     numbered = done.withColumn("sequence_id", F.monotonically_increasing_id())
     return numbered.select("sequence_id", F.explode("members").alias("m")).select(
         "m.doc_id", "m.piece", "m.start", "m.length", "m.ids_crc32", "sequence_id", "m.offset"

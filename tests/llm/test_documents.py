@@ -176,6 +176,14 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack_documents(documents(spark, ["x"]).where("doc_id < 0"), ranks_file()).count() == 0
 
 
+def test_sequences_that_nothing_fills_stay_spread_over_tasks(spark):
+    docs = documents(spark, ["alpha " * 20] * 300 + ["alpha"] * 2)
+    length = len(packing.token_ids("alpha " * 20, ranks_file()))
+    rows = packing.pack_documents(docs, ranks_file(), limit=2 * length - 1).collect()
+    tasks = Counter(s >> 33 for s in {r["sequence_id"] for r in rows})  # the upper bits number the partition
+    assert sum(tasks.values()) == 300 and max(tasks.values()) < 150
+
+
 def test_shards_only_grow_into_the_new_one(spark):
     rows = sharding.shard_places(documents(spark, ["t"] * 500), 5, 3).collect()
     assert all(r["grown_shard"] in (r["shard"], 5) for r in rows)
