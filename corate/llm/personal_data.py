@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.llm.sampling import in_share
 from corate.llm.words import text_slices, utf8
 
 KINDS = ("email", "ip", "card", "phone")
@@ -169,8 +170,8 @@ def train_on_documents(docs: DataFrame, sample_size: int = 3000) -> SkipChainFie
     """Fit on about ``sample_size`` whole texts of ``docs(doc_id, text)``, chosen by a hash of their id among those
     with a digit or an "@"."""
     signed = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    share = int(1_000_000 * min(1.0, sample_size / max(docs.count(), 1)))
-    return fit_field(signed.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).toArrow().sort_by("doc_id")["text"].to_pylist())
+    share = sample_size / max(docs.count(), 1)
+    return fit_field(signed.where(in_share(F.xxhash64("doc_id"), share)).toArrow().sort_by("doc_id")["text"].to_pylist())
 
 
 def all_spans(texts: list[str], field: SkipChainField) -> list[tuple[list[Span], list[Span]]]:

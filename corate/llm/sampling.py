@@ -1,11 +1,14 @@
-"""Bounded samples of labelled rows for fitting classifiers."""
+"""Bounded samples of rows for fitting models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 1_000_000
+
+def in_share(place: Column, share: float) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``share`` of all hashes. Shares may be as small as one row of any table."""
+    return F.lit(True) if share >= 1 else place < F.lit(int(share * 2**64) - 2**63)
 
 
 def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
@@ -15,7 +18,6 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Da
     """
     counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}  # one row a label
     chosen = F.lit(False)
-    place = F.pmod(F.xxhash64(key), F.lit(_STEPS))
     for value, n in counts.items():
-        chosen = chosen | ((F.col(label) == value) & (place < int(_STEPS * min(1.0, per_label / n))))
+        chosen = chosen | ((F.col(label) == value) & in_share(F.xxhash64(key), per_label / n))
     return rows.where(chosen)

@@ -11,6 +11,7 @@ import pytest
 import tokenizers
 
 from corate.llm import decontamination, language, near_duplicates, ngram_model, packing, personal_data, sharding, toxicity
+from corate.llm.sampling import labelled_sample
 
 #: Columns beyond those that the operators read; some have the names of result or helper columns.
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, digest long, shard string, words string"
@@ -125,6 +126,11 @@ def test_languages_switch_within_a_text():
     assert model.label_words(" ".join(english * 60)) == ["en"] * 480
 
 
+def test_samples_of_a_very_common_label_are_not_empty(spark):
+    rows = spark.range(40_000_000).selectExpr("id", "'en' as lang")
+    assert 10 < labelled_sample(rows, "id", "lang", 30).count() < 60
+
+
 def test_model_scores_match_the_formulas(spark):
     chance = random.Random(3)
     texts = [" ".join(chance.choices("a b c d e f g".split(), k=chance.randrange(12))) for _ in range(60)]
