@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.llm.sampling import labelled_sample
@@ -130,9 +130,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, lexicon_texts: int = 3000
     """``(doc_id, score)`` for every document of ``docs(doc_id, text)``, learned from ``labels(doc_id, toxic)``.
 
     ``toxic`` is 1 or 0; other values teach nothing. The lexicon comes from about ``lexicon_texts`` texts of each
-    label, the trees and the calibration from about ``tree_rows`` labelled rows each. If either of these lacks one of the
-    labels, there is nothing to tell them apart by, and every score is the mean of all labels, or 0 without labels. Null
-    and empty texts are scored like any other text.
+    label, the trees and the calibration from about ``tree_rows`` rows of each label, so rare toxic texts are not lost.
+    The calibration weighs its rows by the share of their label among all labels, so a score stays a probability. With
+    fewer than two texts of a label there is nothing to learn from, and every score is the mean of all labels, or 0
+    without labels. Null and empty texts are scored like any other text.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
     sample = labelled_sample(labels, "doc_id", "toxic", lexicon_texts)
@@ -140,15 +141,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, lexicon_texts: int = 3000
     lexicon = learn_lexicon(taught["text"].combine_chunks(), taught["toxic"].to_numpy() == 1)
 
     features = saved(document_features(docs, lexicon)).withColumn("features", array_to_vector("features"))
-    n, mean = labels.agg(F.count("*"), F.avg("toxic")).first()
-    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
-    share = int(1_000_000 * min(0.5, tree_rows / max(n, 1)))
-    labelled = saved(features.join(labels.where(place < 2 * share), "doc_id").coalesce(4))
-    if labelled.select("toxic", place < share).distinct().count() < 4:
-        return features.select("doc_id", F.lit(float(mean or 0)).alias("score"))
-    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=0).fit(labelled.where(place < share))
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}  # one row a label
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(1)))) % 2
+    labelled = features.join(F.broadcast(labelled_sample(labels, "doc_id", "toxic", 2 * tree_rows)), "doc_id")
+    labelled = saved(labelled.withColumn("calibrates", turn == 0).coalesce(4))
+    sizes = {r["toxic"]: r["count"] for r in labelled.where("calibrates").groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return features.select("doc_id", F.lit(totals.get(1.0, 0) / max(sum(totals.values()), 1)).alias("score"))
+    weight = F.when(F.col("toxic") == 1, totals[1.0] / sizes[1.0]).otherwise(totals[0.0] / sizes[0.0]).alias("weight")
+    trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=0).fit(labelled.where("not calibrates"))
     raw = vector_to_array("rawPrediction")[1].alias("raw")
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(trees.transform(labelled.where(place >= share)).select("toxic", raw))
+    judged = trees.transform(labelled.where("calibrates")).select("toxic", raw, weight)
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score").fit(judged)
     return calibration.transform(trees.transform(features).select("doc_id", raw)).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
 

@@ -210,3 +210,13 @@ def test_toxicity_learns_the_words_of_toxic_texts(spark):
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scores if r["doc_id"] >= 300)
     few = spark.createDataFrame([(1, 0), (4, 1), (None, 1), (5, None)], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score_toxicity(documents(spark, texts[:9]), few).collect()} == {2 / 3}
+
+
+def test_rare_toxic_texts_are_learned_from_a_sample(spark):
+    chance = random.Random(6)
+    bad = set(range(0, 1000, 50))
+    texts = [" ".join(chance.choices([f"w{i}" for i in range(60)], k=30) + ["you", "f00lish!"] * (2 * (i in bad))) for i in range(1000)]  # a made-up insult
+    labels = spark.createDataFrame([(i, int(i in bad)) for i in range(700)], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(documents(spark, texts), labels, tree_rows=20).collect()
+    assert {r["doc_id"] for r in scores if r["score"] >= 0.5} == bad
+    assert sum(r["score"] for r in scores) == pytest.approx(len(bad), abs=5)  # a score is a probability
