@@ -2,11 +2,13 @@
 
 Vectors are compared only with those of the same label. The steps:
 
-1. Equal vectors form one point. Random hyperplanes sort the points into small leaves, several times over, and the
-   points of a leaf are compared with each other: a first list of nearest neighbours for every point.
+1. Equal vectors form one point. Random hyperplanes sort the points into small leaves, and the points of a leaf are
+   compared with each other: a first list of nearest neighbours for every point, and links that connect all points of
+   the leaf that links connect. This is done again with other hyperplanes, the more often the deeper the trees are,
+   until two points at the threshold have shared a leaf with the wanted probability.
 2. NN-descent: a point's neighbours, and the points that have it as neighbour, are introduced to each other, and lists
-   keep the nearest. An audit compares a few points with all others. As long as it misses links, there is another
-   round, with longer lists.
+   keep the nearest. Then new trees are the audit: if too many of the links they find are not within the groups found
+   before, as with crowded leaves, there is another round, with longer lists. The audit costs no more with rare links.
 3. Neighbours at or above the threshold are links, and their connected components are the groups. A list full of links
    is saturated: it may have more links than places. So links are counted over the whole group, block by block.
 """
@@ -28,15 +30,14 @@ from corate.llm.storage import saved
 
 @dataclass(frozen=True)
 class GraphParams:
-    """``least``: cosine of a link. ``neighbours``: length of the lists in the first round. ``audit``: points compared
-    with all others after each round, until at least ``recall`` of their links lie within groups."""
+    """``least``: cosine of a link. ``neighbours``: length of the lists in the first round. ``trees``: how many are
+    made at a time. ``recall``: the probability that two points at ``least`` share a leaf, and the share of an audit's
+    links that must lie within groups."""
 
     least: float = 0.93
     neighbours: int = 8
     trees: int = 6
     leaf: int = 200
-    rounds: int = 5
-    audit: int = 200
     recall: float = 0.99
 
 
@@ -65,32 +66,61 @@ def _nearest(cosines: np.ndarray, n: int) -> np.ndarray:
     return np.argpartition(-cosines, n - 1, axis=-1)[..., :n]
 
 
-def leaf_neighbours(points: DataFrame, params: GraphParams) -> DataFrame:
-    """``(a, b, cosine)``: for every point its nearest ones among those of its leaves. A crowded leaf is divided at
-    random, so no task compares more than about ``leaf`` points with each other."""
-    bits = 16
+def tree_plan(points: DataFrame, params: GraphParams) -> DataFrame:
+    """``(space, depth, trees)``: the hyperplanes of a tree, and the trees that two points at ``least`` need to share a
+    leaf with probability ``recall``."""
+    depth = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / params.leaf))).cast("int")
+    together = F.pow(F.lit(1 - np.arccos(params.least) / np.pi), "depth")
+    trees = F.when(F.col("depth") == 0, 1).otherwise(F.greatest(F.lit(1), F.ceil(F.log(F.lit(1 - params.recall)) / F.log1p(-together))))
+    return points.groupBy("space").agg(depth.alias("depth")).withColumn("trees", trees.cast("int"))
+
+
+def _connecting(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows that ``linked`` connects, fewer than there are rows."""
+    left, found = linked.any(axis=1), [np.empty((2, 0), np.int64)]
+    while left.any():
+        reached = [int(left.argmax())]
+        left[reached] = False
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(linked[row] & left)
+            left[new] = False
+            found.append(np.stack([np.full(len(new), row), new]))
+            reached += new.tolist()
+    return tuple(np.concatenate(found, axis=1))
+
+
+def leaf_neighbours(points: DataFrame, plan: DataFrame, first: int, n: int, params: GraphParams) -> DataFrame:
+    """``(a, b, cosine)``: for every point its ``n`` nearest ones in each leaf of the trees from number ``first`` on, and
+    links that connect the leaf. Trees beyond those planned take in every space that has more than one leaf. A crowded
+    leaf is divided at random, so no task compares more than about ``leaf`` points with each other."""
+    planned, bits = plan.agg(F.max("trees"), F.max("depth")).first()
+    planned, bits = planned or 1, bits or 0
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, rows in batch.groupby(batch["vector"].map(len)):
-                planes = np.random.default_rng(0).standard_normal((len(rows["vector"].iloc[0]), params.trees * bits))
+                planes = np.random.default_rng(first).standard_normal((len(rows["vector"].iloc[0]), params.trees * bits))
                 side = (unit(rows["vector"]) @ planes > 0).reshape(len(rows), params.trees, bits)
                 yield rows.assign(sides=list((side << np.arange(bits)[::-1]).sum(axis=2)))
 
-    sided = saved(points.mapInPandas(sides, "id long, space long, vector array<double>, sides array<long>"))
-    depth = F.least(F.lit(bits), F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / params.leaf)))).cast("int")
-    depths = saved(sided.groupBy("space").agg(depth.alias("depth")))
-    leaves = sided.join(depths, "space").select("id", "space", "vector", F.posexplode("sides").alias("tree", "side"), "depth")
-    leaves = leaves.withColumn("leaf", F.floor(F.col("side") / F.pow(F.lit(2), bits - F.col("depth"))).cast("long")).drop("side", "depth")
+    wanted = F.col("depth") > 0 if first >= planned else F.col("trees") > first
+    sided = saved(points.join(F.broadcast(plan.where(wanted)), "space").select("id", "space", "vector", "depth", "trees").mapInPandas(sides, "id long, space long, vector array<double>, depth int, trees int, sides array<long>"))
+    leaves = sided.select("id", "space", "vector", F.posexplode("sides").alias("tree", "side"), "depth", "trees")
+    if first < planned:
+        leaves = leaves.where(F.col("tree") + first < F.col("trees"))
+    leaves = leaves.withColumn("leaf", F.floor(F.col("side") / F.pow(F.lit(2), bits - F.col("depth"))).cast("long")).drop("side", "depth", "trees")
     crowds = saved(leaves.groupBy("space", "tree", "leaf").agg(F.ceil(F.count("*") / (2 * params.leaf)).alias("parts")))
-    leaves = leaves.join(crowds, ["space", "tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("id", "tree"), "parts"))
+    leaves = leaves.join(crowds, ["space", "tree", "leaf"]).withColumn("part", F.pmod(F.xxhash64("id", F.col("tree") + first), "parts"))
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         vectors, ids = unit(rows["vector"]), rows["id"].to_numpy()
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -2)
-        near = _nearest(cosines, params.neighbours)
-        found = pd.DataFrame({"a": np.repeat(ids, near.shape[1]), "b": ids[near].ravel(), "cosine": np.take_along_axis(cosines, near, 1).ravel()})
+        near = _nearest(cosines, n)
+        a, b = np.repeat(np.arange(len(ids)), near.shape[1]), near.ravel()
+        a, b = (np.concatenate(c) for c in zip((a, b), _connecting(cosines >= params.least)))
+        found = pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosines[a, b]})
         return found[found["cosine"] > -2]
 
     return leaves.groupBy("space", "tree", "leaf", "part").applyInPandas(compared, "a long, b long, cosine double")
@@ -135,23 +165,15 @@ def introduced(lists: DataFrame, points: DataFrame, n: int) -> DataFrame:
     return seated.groupBy("space", "room").applyInPandas(meet, "a long, b long, cosine double")
 
 
-def audited_recall(grouped: DataFrame, params: GraphParams) -> float:
-    """The share of links of about ``audit`` points, found by comparing these with all others, that lie within groups."""
-    n = grouped.count()
-    share = int(1_000_000 * min(1.0, params.audit / max(n, 1)))
-    chosen = grouped.where(F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1_000_000)) < share).toPandas()
-    queries = {space: (unit(rows["vector"]), rows["group"].to_numpy(), rows["id"].to_numpy()) for space, rows in chosen.groupby("space")}
-
-    def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, rows in batch.groupby("space"):
-                if space in queries:
-                    vectors, groups, ids = queries[space]
-                    linked = (unit(rows["vector"]) @ vectors.T >= params.least) & (rows["id"].to_numpy()[:, None] != ids)
-                    yield pd.DataFrame({"links": [linked.sum()], "found": [(linked & (rows["group"].to_numpy()[:, None] == groups)).sum()]})
-
-    links, found = grouped.mapInPandas(checked, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+def audited_recall(found: DataFrame, grouped: DataFrame, plan: DataFrame, params: GraphParams) -> float:
+    """The share of all links that lie within the groups of ``grouped``, told from the links ``found(a, b, cosine)`` by
+    new trees. A link counts the more, the less likely points at its cosine are to share a leaf."""
+    depths = grouped.join(F.broadcast(plan), "space").select(F.col("id").alias("a"), F.col("group").alias("group_a"), "depth")
+    links = found.distinct().join(depths, "a").join(grouped.select(F.col("id").alias("b"), F.col("group").alias("group_b")), "b")
+    together = F.pow(1 - F.acos(F.least(F.lit(1.0), "cosine")) / np.pi, "depth")
+    weight = 1 / (1 - F.pow(1 - together, F.lit(params.trees)))
+    total, within = links.agg(F.sum(weight), F.sum(F.when(F.col("group_a") == F.col("group_b"), weight).otherwise(0))).first()
+    return within / total if total else 1.0
 
 
 def count_links(grouped: DataFrame, params: GraphParams, block: int = 1000) -> DataFrame:
@@ -183,18 +205,37 @@ def near_duplicate_vectors(embeddings: DataFrame, params: GraphParams = GraphPar
     """
     named = named_vectors(embeddings)
     points = saved(named.where("digest is not null").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("space").alias("space"), F.first("vector").alias("vector")))
-    pairs = saved(leaf_neighbours(points.select("id", "space", "vector"), params))
-    links = pairs.where(F.col("cosine") >= params.least).select("a", "b")
-    lists, n = saved(nearest_lists(pairs, params.neighbours)), params.neighbours
-    for turn in range(params.rounds):
-        met = saved(introduced(lists, points, n))
-        links = links.union(met.where(F.col("cosine") >= params.least).select("a", "b"))
+    n, located = params.neighbours, points.select("id", "space", "vector")
+    plan = saved(tree_plan(points, params))
+    planned, depth = plan.agg(F.max("trees"), F.max("depth")).first()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.where(F.col("cosine") >= params.least)
+
+    def grouping(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("found"))
-        grouped = saved(points.join(groups, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found"))
-        if turn + 1 == params.rounds or audited_recall(grouped.select("id", "space", "vector", "group"), params) >= params.recall:
+        return groups, saved(points.join(groups, "id", "left").withColumn("group", F.coalesce("found", "id")).drop("found"))
+
+    near = saved(leaf_neighbours(located, plan, 0, n, params))
+    links, lists, tree = linked(near).select("a", "b"), saved(nearest_lists(near, n)), params.trees
+    while tree < (planned or 1):
+        near = saved(leaf_neighbours(located, plan, tree, n, params))
+        links, lists, tree = links.union(linked(near).select("a", "b")), saved(nearest_lists(lists.union(near), n)), tree + params.trees
+    while True:
+        met = saved(introduced(lists, points, n))
+        links = links.union(linked(met).select("a", "b"))
+        groups, grouped = grouping(links)
+        if not depth:  # every label was one leaf, so all of its links are known
+            break
+        near = saved(leaf_neighbours(located, plan, tree, n, params))
+        recall = audited_recall(linked(near), grouped, plan, params)
+        links, tree = links.union(linked(near).select("a", "b")), tree + params.trees
+        if recall >= params.recall:
+            if recall < 1:
+                groups, grouped = grouping(links)
             break
         n *= 2
-        lists = saved(nearest_lists(lists.union(met), n))
+        lists = saved(nearest_lists(lists.union(met).union(near), n))
     counts = count_links(grouped.join(groups.select("id"), "id", "left_semi"), params)
     found = saved(grouped.join(counts, "id", "left").select("digest", "group", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     component = F.coalesce("group", "vec_id")

@@ -3,9 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
-from corate.llm.embedding_duplicates import near_duplicate_vectors
+from corate.llm.embedding_duplicates import GraphParams, near_duplicate_vectors
 from corate.llm.page_text import extract_pages, visible_text
 
 
@@ -55,3 +56,15 @@ def test_vectors_match_direct_comparison(spark):
     odd = spark.createDataFrame([(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (5, [1.0, 0.1], 1)], "vec_id long, embedding array<double>, label int")
     rows = [(r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(odd).collect()]
     assert sorted(rows, key=lambda r: r[0] or 0) == [(None, 0, None, True)] * 2 + [(4, 2, 4, True)] * 2 + [(5, 2, 4, False)]
+
+
+def test_rare_links_are_found_in_deep_trees(spark):
+    chance = np.random.default_rng(1)
+    vectors = chance.standard_normal((4000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = chance.standard_normal((200, 48))
+    aside -= (aside * vectors[:200]).sum(axis=1, keepdims=True) * vectors[:200]
+    vectors[200:400] = 0.935 * vectors[:200] + math.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(table, GraphParams(leaf=10)).collect()}
+    assert sum(found[i + 200] == i for i in range(200)) >= 194
