@@ -69,8 +69,8 @@ def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) ->
     return Prepared(users=users, items=items, rows=rows, history=history, hot_items=hot_items)
 
 
-def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
-    """``(item_a, item_b, cosine)`` for the co-rated pairs whose cosine reaches the floor.
+def pair_products(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
+    """Distinct ``(user_id, item_a, item_b, product)`` of all co-rated pairs that can reach the floor.
 
     With a positive similarity floor, zero rows are left out of the pairing:
     they only add zero products, and a pair made of zero products alone has
@@ -84,16 +84,25 @@ def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
         rows = prepare.nonzero_rows_of_users(prepared.rows).select(
             "user_id", "item_id", "score", F.col("user_nonzero_rows").alias("user_rows")
         )
-    pairs = similarity.co_rated_pairs(rows.distinct(), params.pair_chunk_rows)
-    dots = similarity.pair_dot_products(similarity.distinct_pair_products(pairs))
+    return similarity.distinct_pair_products(similarity.co_rated_pairs(rows.distinct(), params.pair_chunk_rows))
+
+
+def passing_pairs(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
+    """``(item_a, item_b, cosine)`` for the co-rated pairs whose cosine reaches the floor."""
+    dots = similarity.pair_dot_products(pair_products(prepared, params))
     cosines = similarity.pair_cosine(dots, similarity.item_squared_norms(prepared.rows))
     return similarity.threshold_pairs(cosines, params.min_similarity)
 
 
+def neighbors_of_pairs(pairs: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """Item neighbours from the pairs that passed the floor."""
+    edges = similarity.symmetrize_pairs(pairs)
+    return similarity.normalize_neighbors(similarity.top_neighbors(edges, params.max_neighbors))
+
+
 def neighbors_from(prepared: Prepared, params: Params = DEFAULTS) -> DataFrame:
     """Item neighbours from prepared intermediates."""
-    edges = similarity.symmetrize_pairs(passing_pairs(prepared, params))
-    return similarity.normalize_neighbors(similarity.top_neighbors(edges, params.max_neighbors))
+    return neighbors_of_pairs(passing_pairs(prepared, params), params)
 
 
 def item_neighbors(interactions: DataFrame, params: Params = DEFAULTS) -> DataFrame:

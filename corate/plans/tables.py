@@ -25,7 +25,8 @@ from corate.sources import (
     parse_rating_lines,
     rejected_rating_lines,
 )
-from corate.storage import shared_folder
+from corate.storage import checkpointed, delete_folder, shared_folder
+from corate.streaming.neighbors import refresh_item_neighbors
 from corate.streaming.refresh import refresh_recommendations
 
 PAIR_COLUMNS = ["user_id", "item_a", "item_b", "product"]
@@ -318,17 +319,37 @@ def evaluate_recommender_query(spark: SparkSession, tables_dir: str) -> DataFram
     return evaluate(latest_ratings_query(spark, tables_dir))
 
 
-def refresh_recommendations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lists of the users with ratings since the last fit, which are read as a stream."""
-    state_dir = f"{shared_folder(spark)}/refresh-{uuid.uuid4().hex}"
+def _history_and_stream(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The usable ratings received before the last fit as a table, and the later ones as a stream."""
     ratings = read_table(spark, tables_dir, "ratings")
     # As a pattern the path may name one file; a plain path must be a folder.
     stream = spark.readStream.schema(ratings.schema).parquet(f"{tables_dir.rstrip('/')}/ratings.parquet*")
     fitted = F.expr(f"timestamp '{LAST_FIT}'")
     history = as_interactions(ratings.where(F.col("received_at") < fitted), on_invalid="drop")
-    new_ratings = as_interactions(stream.where(F.col("received_at") >= fitted), on_invalid="drop")
+    return history, as_interactions(stream.where(F.col("received_at") >= fitted), on_invalid="drop")
+
+
+def refresh_recommendations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lists of the users with ratings since the last fit, which are read as a stream."""
+    state_dir = f"{shared_folder(spark)}/refresh-{uuid.uuid4().hex}"
+    history, new_ratings = _history_and_stream(spark, tables_dir)
     recommender.item_neighbors(history).write.parquet(f"{state_dir}/neighbors")
-    return refresh_recommendations(new_ratings, history, spark.read.parquet(f"{state_dir}/neighbors"), state_dir)
+    lists = refresh_recommendations(new_ratings, history, spark.read.parquet(f"{state_dir}/neighbors"), state_dir)
+    return _moved_from(state_dir, lists)
+
+
+def refresh_item_neighbors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item neighbours over all ratings, those since the last fit read as a stream."""
+    state_dir = f"{shared_folder(spark)}/refresh-{uuid.uuid4().hex}"
+    history, new_ratings = _history_and_stream(spark, tables_dir)
+    return _moved_from(state_dir, refresh_item_neighbors(new_ratings, history, state_dir))
+
+
+def _moved_from(state_dir: str, result: DataFrame) -> DataFrame:
+    """``result`` without the state folder it was read from, which the job made and nobody will go on with."""
+    kept = checkpointed(result)
+    delete_folder(result.sparkSession, state_dir)
+    return kept
 
 
 def neighbor_lists_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,6 +196,8 @@ ITEM_NEIGHBORS_SQL = _on_ratings(
 
 NORMALIZE_NEIGHBORS_SQL = ITEM_NEIGHBORS_SQL
 
+REFRESH_ITEM_NEIGHBORS_SQL = ITEM_NEIGHBORS_SQL
+
 ITEM_NEIGHBORS_STRICT_GATES_SQL = _on_ratings(
     STRICT_GATES, "SELECT item_id, neighbor_id, cosine, similarity, rank FROM neighbors"
 )

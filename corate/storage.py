@@ -19,3 +19,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(f"{shared_folder(df.sparkSession)}/checkpoints")
     return df.checkpoint()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, folder = _hadoop_path(spark, path)
+    return files.exists(folder)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    files, folder = _hadoop_path(spark, path)
+    files.delete(folder, True)

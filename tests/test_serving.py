@@ -1,8 +1,13 @@
 """Lists for every user and lists kept current by a stream, on small rows."""
 
+import random
+
+import pytest
+
 from corate.operators.popularity import fill_up, popular_places
-from corate.params import DEFAULTS
+from corate.params import DEFAULTS, Params
 from corate.plans.recommender import item_neighbors, recommend
+from corate.streaming.neighbors import current_neighbors, refresh_item_neighbors
 from corate.streaming.refresh import current_lists, refresh_recommendations
 from tests.conftest import interactions
 from tests.fixtures import SAMPLE_ROWS
@@ -32,3 +37,23 @@ def test_streamed_batches_give_the_lists_of_all_ratings(spark, tmp_path):
     users = {u for u, _, _ in later}
     want = {tuple(r) for r in recommend(everything, neighbors, DEFAULTS).collect() if r["user_id"] in users}
     assert {tuple(r) for r in current_lists(spark, state).collect()} == want
+
+
+def test_streamed_batches_give_the_neighbors_of_all_ratings(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(min(chance.randrange(30), chance.randrange(30)), chance.randrange(12), chance.choice([-1, 0, 0.1, 3.3, 5])) for _ in range(400)]
+    params = Params(max_user_prefs=12, max_neighbors=4, min_similarity=0.2)  # users pass the gate, and some leave it again
+    past, want = interactions(spark, rows[:150]), item_neighbors(interactions(spark, rows), params).collect()
+    new, state = str(tmp_path / "new"), str(tmp_path / "state")
+    for part in (rows[150:240], rows[240:]):
+        for piece in (part[::2], part[1::2]):
+            interactions(spark, piece).coalesce(1).write.mode("append").parquet(new)
+        stream = spark.readStream.schema(past.schema).option("maxFilesPerTrigger", 1).parquet(new)
+        refresh_item_neighbors(stream, past, state, params)
+    found = {(r["item_id"], r["neighbor_id"]): r for r in current_neighbors(spark, state).collect()}
+    assert len(want) == len(found) > 20
+    for r in want:
+        other = found[r["item_id"], r["neighbor_id"]]
+        assert (other["rank"], other["cosine"], other["similarity"]) == (r["rank"], pytest.approx(r["cosine"]), pytest.approx(r["similarity"]))
+    with pytest.raises(ValueError, match="min_item_rows"):
+        refresh_item_neighbors(stream, past, state, Params(min_item_rows=2))
