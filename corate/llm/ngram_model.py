@@ -1,18 +1,20 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model.
+"""Language-model scores from an interpolated modified Kneser-Ney n-gram model.
 
-Spark counts the words and the pairs of neighbouring words of the training texts. Tasks exchange blocks of sorted
-64-bit keys with counts, not single rows, and write the merged blocks as sorted arrays to a folder that all executors
-share. A word's number is its place in the sorted array of word hashes, and a pair's key is made of two numbers. When
-texts are scored, workers map the arrays into memory and find keys by binary search.
+Spark counts the n-grams of the training texts, order by order. Tasks exchange blocks of sorted 64-bit keys with counts,
+not single rows, and write the merged blocks as sorted arrays to a folder that all executors share. An n-gram's number is
+its place in the sorted array of its order. The key of a longer one is made of the number of all but its last word, its
+context, and the number of the last word. When texts are scored, workers map the arrays into memory and find keys by
+binary search.
 
-A pair's probability is its discounted count in its context plus what the discounts leave, spread by the lower order:
-there a word counts once for each different word before it, and every known word and "unknown" share a small rest.
+An n-gram's probability is its discounted count in its context plus what the discounts leave, spread by the lower order.
+Below the highest order an n-gram counts once for each different word before it, and below the lowest one every known
+word and "unknown" share a small rest. Every text begins with as many start marks as a context has words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,13 @@ from corate.llm.storage import saved
 from corate.llm.words import constants, text_slices, word_hashes
 
 _END = constants(1, 6)[0]
-_LOW = np.uint64(0xFFFFFFFF)
-_WIDE = np.uint64(32)
 
 #: Tokens that a task counts before it sends a block; about 100 bytes of memory each.
 BLOCK_TOKENS = 1_500_000
 
+#: Training tokens for each shard of the arrays, if that makes more shards than shuffle partitions.
+SHARD_TOKENS = 4_000_000
+
 _BLOCKS = "shard int, keys binary, counts binary"
 
 
@@ -41,23 +44,32 @@ def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with their total counts."""
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order].astype(np.int64)
     first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _blocks(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys cut at the first key of each shard."""
+    """Sorted keys cut at the first key of each shard. Each key is sent as its distance from the one before it."""
     cuts = np.concatenate([np.searchsorted(keys, bounds), [len(keys)]])
-    rows = [(i, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    rows = [(i, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b].astype(np.uint32))) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["shard", "keys", "counts"])
 
 
 def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     """One shard's blocks as one."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+    keys = np.concatenate([np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()])
+    counts = np.concatenate([unpacked(c, np.uint32) for c in table["counts"].to_pylist()])
     return table["shard"][0].as_py(), *_summed(keys, counts)
 
 
@@ -78,9 +90,9 @@ def _counted(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bounds:
     return docs.select("text").mapInArrow(blocks, _BLOCKS)
 
 
-def _counts_of_counts(counts: np.ndarray) -> list[int]:
-    """How many keys have count 1, 2, 3 and 4, and how many 3 or more."""
-    return [*(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts >= 3).sum())]
+def _statistics(counts: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """For each group the sum of its counts, and how many of them are 1, 2, and 3 or more."""
+    return np.stack([np.bincount(group, weight, groups) for weight in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -91,159 +103,219 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array([0, *(np.clip(i - (i + 1) * y * b / a, 0.05, i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))])
 
 
+def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``keys`` are in ``ordered``, and where those are."""
+    if not len(ordered):
+        return np.zeros(len(keys), bool), np.empty(0, np.int64)
+    at = np.searchsorted(ordered, keys)
+    known = ordered[np.minimum(at, len(ordered) - 1)] == keys
+    return known, at[known]
+
+
 @dataclass(frozen=True)
-class BigramModel:
-    """``starts``: the number of each shard's first word, with the number of words as last entry. Shard i of the store
-    has ``words`` (hashes), ``counts``, ``before`` (different words before each), ``contexts`` (for each word as a
-    context: its count, and how many pairs it begins that occur once, twice and more), ``pairs`` and ``pair_counts``."""
+class NgramModel:
+    """``starts[k]``: the number of each shard's first (k + 1)-gram, with the number of all as last entry.
+
+    For every order k, shard i of the store has the sorted ``keys-k-i`` and the ``counts-k-i`` that probabilities are made
+    of. ``seen-i`` has how often each word occurs, ``contexts-i`` the ``_statistics`` of the pairs that it begins. Those of
+    longer contexts are added up when they are needed: they are many, and short.
+
+    Two numbers beyond the last one of an order stand for a run of start marks and for an unknown n-gram.
+    """
 
     store: ArrayStore
-    starts: np.ndarray
-    tokens: int
-    pair_discounts: np.ndarray | None = None
-    word_discounts: np.ndarray | None = None
-    pairs_total: int = 0
+    order: int
+    tokens: int = 0
+    starts: tuple[np.ndarray, ...] = ()
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)
     rest: float = 1.0
 
+    def size(self, order: int) -> int:
+        return int(self.starts[order - 1][-1])
+
     @property
-    def vocabulary(self) -> int:
-        return int(self.starts[-1])
-
-    def words(self, hashes: np.ndarray, columns: dict[str, tuple[type, int]]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The number of each word (one more than the vocabulary's size for an unknown one) and its entries in ``columns``."""
-        found, place = np.unique(hashes, return_inverse=True)
-        numbers = np.full(len(found), self.vocabulary + 1, np.uint64)
-        values = [np.zeros((len(found), width), kind) for kind, width in columns.values()]
-        shards = len(self.starts) - 1
-        cuts = np.concatenate([np.searchsorted(found, word_bounds(shards)), [len(found)]])
+    def bits(self) -> np.uint64:
+        """The lower part of a key, which holds the number of the last word."""
+        return np.uint64((self.size(1) + 1).bit_length())
+
+    @property
+    def low(self) -> np.uint64:
+        return (np.uint64(1) << self.bits) - np.uint64(1)
+
+    def bounds(self, order: int) -> np.ndarray:
+        """The least key of each shard; single words have their hashes for keys."""
+        shards = len(self.starts[0]) - 1
+        if order == 1:
+            return np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+        return self.context_bounds(order)[:-1].astype(np.uint64) << self.bits
+
+    def context_bounds(self, order: int) -> np.ndarray:
+        """The number of the first context of each shard, with one beyond the start marks as last entry."""
+        shards = len(self.starts[0]) - 1
+        return np.array([i * (self.size(order - 1) + 1) // shards for i in range(shards + 1)])
+
+    def find(self, order: int, keys: np.ndarray, *columns: str) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The numbers of n-grams, and their entries in ``columns`` (0 for unknown ones)."""
+        found, place = np.unique(keys, return_inverse=True)
+        numbers, values = np.full(len(found), self.size(order) + 1, np.uint64), [np.zeros(len(found)) for _ in columns]
+        cuts = np.concatenate([np.searchsorted(found, self.bounds(order)), [len(found)]])
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            known, at = _find(self.store.read(f"words-{shard}", np.uint64), found[part])
-            numbers[part][known] = at + self.starts[shard]
-            for value, (name, (kind, width)) in zip(values, columns.items()):
-                value[part][known] = self.store.read(f"{name}-{shard}", kind).reshape(-1, width)[at]
+            known, at = _find(self.store.read(f"keys-{order}-{shard}", np.uint64), found[part])
+            numbers[part][known] = at + self.starts[order - 1][shard]
+            for value, name in zip(values, columns):
+                value[part][known] = self.store.read(f"{name}-{shard}", np.uint32)[at]
         return numbers[place], [value[place] for value in values]
 
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        found, place = np.unique(pairs, return_inverse=True)
-        counts = np.zeros(len(found), np.uint32)
-        cuts = np.concatenate([np.searchsorted(found, self.pair_bounds()), [len(found)]])
+    def keys(self, order: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        if (self.size(order - 1) + 2) << int(self.bits) >= 1 << 64:
+            raise ValueError(f"too many different n-grams of order {order - 1} for keys of 64 bits")
+        return contexts.astype(np.uint64) << self.bits | words
+
+    def contexts(self, order: int, numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The number of the context of every token, from those of the n-grams of ``order - 1`` that end at each token."""
+        before = np.concatenate([numbers[:1], numbers[:-1]])
+        before[first[:-1]] = self.size(order - 1)
+        return before
+
+    def without_first_word(self, order: int, keys: np.ndarray) -> np.ndarray:
+        """The keys of n-grams of ``order`` after their first word is taken away; of pairs, the number of the second word."""
+        if order == 2:
+            return keys & self.low
+        context = (keys >> self.bits).astype(np.int64)
+        found, place = np.unique(context, return_inverse=True)
+        inner = np.full(len(found), self.size(order - 2), np.uint64)  # that of start marks alone
+        cuts = np.searchsorted(found, self.starts[order - 2])
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            known, at = _find(self.store.read(f"pairs-{shard}", np.uint64), found[part])
-            counts[part][known] = self.store.read(f"pair_counts-{shard}", np.uint32)[at]
-        return counts[place]
-
-    def pair_bounds(self) -> np.ndarray:
-        """The least key of each shard's pairs."""
-        return self.starts[:-1].astype(np.uint64) << _WIDE
-
-    def pairs(self, numbers: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The key of every token after the one before it; a text's first token follows the start, whose number is the
-        vocabulary's size."""
-        before = np.concatenate([[np.uint64(self.vocabulary)], numbers[:-1]]).astype(np.uint64)
-        before[first[:-1]] = self.vocabulary
-        return before << _WIDE | numbers
+            inner[part] = self.store.read(f"keys-{order - 1}-{shard}", np.uint64)[found[part] - self.starts[order - 2][shard]]
+        inner[: cuts[-1]] = self.without_first_word(order - 1, inner[: cuts[-1]])
+        if order > 3:
+            inner[: cuts[-1]] = self.find(order - 2, inner[: cuts[-1]])[0]
+        return self.keys(order - 1, inner[place], keys & self.low)
+
+    def context_statistics(self, order: int, contexts: np.ndarray) -> np.ndarray:
+        """The ``_statistics`` of the n-grams of ``order`` that each context begins."""
+        found, place = np.unique(contexts.astype(np.int64), return_inverse=True)
+        values = np.zeros((len(found), 4))
+        bounds = self.context_bounds(order)
+        cuts = np.searchsorted(found, bounds)
+        for shard in np.flatnonzero(np.diff(cuts)):
+            part = slice(cuts[shard], cuts[shard + 1])
+            if order == 2:
+                values[part] = self.store.read(f"contexts-{shard}", np.float32).reshape(-1, 4)[found[part] - bounds[shard]]
+                continue
+            ordered = self.store.read(f"keys-{order}-{shard}", np.uint64)
+            begin, end = (np.searchsorted(ordered, (found[part] + i).astype(np.uint64) << self.bits) for i in (0, 1))
+            group = np.repeat(np.arange(len(begin)), end - begin)
+            at = np.arange(len(group)) + np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin)
+            values[part] = _statistics(self.store.read(f"counts-{order}-{shard}", np.uint32)[at], group, len(begin))
+        return values[place]
 
     def log_probabilities(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token log10 of its probability and its count in training, and where each text begins."""
         tokens, first = _tokens(text)
-        numbers, (count, before, context) = self.words(tokens, {"counts": (np.uint32, 1), "before": (np.uint32, 1), "contexts": (np.float32, 4)})
-        before = before[:, 0].astype(np.float64)
-        lower = np.maximum(before - self.word_discounts[np.minimum(before, 3).astype(int)], 0) / max(self.pairs_total, 1) + self.rest / (self.vocabulary + 1)
-        context = np.concatenate([context[:1], context[:-1]]).astype(np.float64)
-        context[first[:-1]] = self.store.read("start", np.float32)
-        total = np.maximum(context[:, 0], 1)
-        pairs = self.pair_counts(self.pairs(numbers, first)).astype(np.float64)
-        discounted = np.maximum(pairs - self.pair_discounts[np.minimum(pairs, 3).astype(int)], 0) / total
-        left = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / total, 1)
-        return np.log10(discounted + left * lower), count[:, 0].astype(np.float64), first
-
-
-def word_bounds(shards: int) -> np.ndarray:
-    """The least word hash of each shard."""
-    return np.array([(i << 64) // shards for i in range(shards)], np.uint64)
-
-
-def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``keys`` are in ``ordered``, and where those are."""
-    if not len(ordered):
-        return np.zeros(len(keys), bool), np.empty(0, np.int64)
-    at = np.searchsorted(ordered, keys)
-    known = ordered[np.minimum(at, len(ordered) - 1)] == keys
-    return known, at[known]
-
-
-def train_bigram_model(docs: DataFrame) -> BigramModel:
+        words, (seen, counts) = self.find(1, tokens, "seen", "counts-1")
+        numbers, pairs = words, max(self.size(2), 1)
+        likely = np.maximum(counts - self.discounts[1][np.minimum(counts, 3).astype(int)], 0) / pairs + self.rest / (self.size(1) + 1)
+        for order in range(2, self.order + 1):
+            contexts = self.contexts(order, numbers, first)
+            numbers, (counts,) = self.find(order, self.keys(order, contexts, words), f"counts-{order}")
+            known = self.context_statistics(order, contexts)
+            total = np.maximum(known[:, 0], 1)
+            left = np.where(known[:, 0] > 0, known[:, 1:] @ self.discounts[order][1:] / total, 1)
+            likely = np.maximum(counts - self.discounts[order][np.minimum(counts, 3).astype(int)], 0) / total + left * likely
+        return np.log10(likely), seen, first
+
+
+def train_model(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count all texts of ``docs(text)``. The caller deletes the model's ``store`` when it is no longer needed.
 
-    The number of shards is that of shuffle partitions. A shard holds the pairs that begin with its words; those of a
-    very frequent word are at most as many as there are words, and arrive counted. Up to 4 billion different words.
+    ``order`` is the length of the longest n-grams, 2 or more. There are at least as many shards as shuffle partitions. A
+    shard holds the n-grams of a range of contexts; those of a very frequent one arrive counted.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, got {order}")
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = ArrayStore.create(spark)
+    total = docs.select(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // 6 // SHARD_TOKENS)
+    model = NgramModel(store, order, starts=(np.zeros(shards + 1, np.int64),))
+
+    def write(model: NgramModel, order: int, shard: int, name: str, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Store one shard's counts. Returns how many keys it has, and how many of them have a count of 1, 2, 3, 4, or 3 and more."""
+        store.write(f"{name}-{shard}", counts.astype(np.uint32))
+        if name == "counts-2":
+            begin, end = model.context_bounds(2)[shard : shard + 2]
+            store.write(f"contexts-{shard}", _statistics(counts, (keys >> model.bits).astype(np.int64) - begin, end - begin).astype(np.float32))
+        n = [len(keys), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts >= 3).sum())]
+        return pa.table({"shard": pa.array([shard], pa.int32()), "n": pa.array([n], pa.list_(pa.int64()))})
+
+    def sizes(rows: list) -> np.ndarray:
+        """The number of each shard's first key. Shards without rows get empty arrays."""
+        found = np.zeros(shards + 1, np.int64)
+        for row in rows:
+            found[row["shard"] + 1] = row["n"][0]
+        return np.cumsum(found)
 
     def write_words(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
-        store.write(f"words-{shard}", keys)
-        store.write(f"counts-{shard}", counts.astype(np.uint32))
-        store.write(f"contexts-{shard}", np.zeros((len(keys), 4), np.float32))  # stays if its words begin no pair
-        return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
-
-    words = _counted(docs, lambda text: _tokens(text)[0], word_bounds(shards)).groupBy("shard").applyInArrow(write_words, "shard int, words long, tokens long").collect()
-    sizes = np.zeros(shards + 1, np.int64)
-    for row in words:
-        sizes[row["shard"] + 1] = row["words"]
-    model = BigramModel(store, np.cumsum(sizes), sum(row["tokens"] for row in words))
-    if model.vocabulary >= 2**32 - 1:
-        raise ValueError("more than 4 billion different words")
-    for shard in set(range(shards)) - {row["shard"] for row in words}:
-        store.write(f"words-{shard}", np.empty(0, np.uint64))
-
-    def pair_keys(text: pa.Array) -> np.ndarray:
+        store.write(f"keys-1-{shard}", keys)
+        return write(model, 1, shard, "seen", keys, counts)
+
+    rows = _counted(docs, lambda text: _tokens(text)[0], model.bounds(1)).groupBy("shard").applyInArrow(write_words, "shard int, n array<long>").collect()
+    model = replace(model, starts=(sizes(rows),), tokens=sum(row["n"][1] for row in rows))
+    counts_of_counts = {}
+    for k in range(2, order + 1):
+        counts_of_counts |= _count_order(docs, model, k, write)
+        model = replace(model, starts=(*model.starts, sizes(counts_of_counts[k])))
+        counts_of_counts |= _count_words_before(spark, model, k, write)
+
+    n = {k: np.sum([row["n"] for row in rows], axis=0) if rows else np.zeros(7) for k, rows in counts_of_counts.items()}
+    found = {k: discounts(*values[2:6]) for k, values in n.items()}
+    rest = float(n[1][[2, 3, 6]] @ found[1][1:] / n[1][1]) if n[1][1] else 1.0
+    return replace(model, discounts=found, rest=rest)
+
+
+def _count_order(docs: DataFrame, model: NgramModel, order: int, write: Callable) -> dict[int, list]:
+    """Write the keys of all n-grams of ``order``, and their counts if there is no higher order to take them from."""
+
+    def keys_of(text: pa.Array) -> np.ndarray:
         tokens, first = _tokens(text)
-        return model.pairs(model.words(tokens, {})[0], first)
+        words, _ = model.find(1, tokens)
+        numbers = words
+        for k in range(2, order):
+            numbers, _ = model.find(k, model.keys(k, model.contexts(k, numbers, first), words))
+        return model.keys(order, model.contexts(order, numbers, first), words)
 
-    def write_pairs(table: pa.Table) -> pa.Table:
+    def write_keys(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
-        store.write(f"pairs-{shard}", keys)
-        store.write(f"pair_counts-{shard}", counts.astype(np.uint32))
-        n = int(model.starts[shard + 1] - model.starts[shard])
-        context = (keys >> _WIDE).astype(np.int64) - model.starts[shard]
-        begins = np.stack([np.bincount(context, weight, n + 1) for weight in (counts, counts == 1, counts == 2, counts >= 3)], axis=1).astype(np.float32)
-        started = keys[-1] >> _WIDE == model.vocabulary
-        store.write(f"contexts-{shard}", begins[:n])
-        if started:
-            store.write("start", begins[model.vocabulary - model.starts[shard]])
-        return pa.table({"shard": pa.array([shard], pa.int32()), "n": pa.array([_counts_of_counts(counts)], pa.list_(pa.int64()))})
-
-    store.write("start", np.zeros(4, np.float32))
-    pairs = _counted(docs, pair_keys, model.pair_bounds()).groupBy("shard").applyInArrow(write_pairs, "shard int, n array<long>").collect()
-
-    def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model.store.write(f"keys-{order}-{shard}", keys)
+        return write(model, order, shard, f"counts-{order}", keys, counts)
+
+    return {order: _counted(docs, keys_of, model.bounds(order)).groupBy("shard").applyInArrow(write_keys, "shard int, n array<long>").collect()}
+
+
+def _count_words_before(spark: SparkSession, model: NgramModel, order: int, write: Callable) -> dict[int, list]:
+    """Replace the counts of the n-grams of ``order - 1`` by the number of different words before them."""
+    bounds = model.bounds(order - 1) if order > 2 else model.starts[0][:-1].astype(np.uint64)
+
+    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch.column("shard").to_pylist():
-                yield _blocks(*np.unique(np.array(store.read(f"pairs-{shard}", np.uint64)) & _LOW, return_counts=True), model.starts[:-1].astype(np.uint64))
+            for shard in batch.column("id").to_pylist():
+                keys = model.without_first_word(order, np.array(model.store.read(f"keys-{order}-{shard}", np.uint64)))
+                yield _blocks(*np.unique(keys, return_counts=True), bounds)
 
-    def write_before(table: pa.Table) -> pa.Table:
+    def write_counts(table: pa.Table) -> pa.Table:  # every n-gram has a word or a start mark before it, so none is missing
         shard, keys, counts = _merged(table)
-        before = np.zeros(int(model.starts[shard + 1] - model.starts[shard]), np.uint32)
-        before[keys.astype(np.int64) - model.starts[shard]] = counts
-        store.write(f"before-{shard}", before)
-        return pa.table({"total": [int(counts.sum())], "n": pa.array([_counts_of_counts(counts)], pa.list_(pa.int64()))})
-
-    written = spark.createDataFrame([(row["shard"],) for row in pairs], "shard int").repartition(max(len(pairs), 1))
-    before = written.mapInArrow(followers, _BLOCKS).groupBy("shard").applyInArrow(write_before, "total long, n array<long>").collect()
+        return write(model, order - 1, shard, f"counts-{order - 1}", keys, counts)
 
-    pair_n, word_n = (np.sum([row["n"] for row in rows], axis=0) if rows else np.zeros(5) for rows in (pairs, before))
-    total = sum(row["total"] for row in before)
-    word_discounts = discounts(*word_n[:4])
-    rest = float(word_n[[0, 1, 4]] @ word_discounts[1:] / total) if total else 1.0
-    return BigramModel(store, model.starts, model.tokens, discounts(*pair_n[:4]), word_discounts, total, rest)
+    filled = np.flatnonzero(np.diff(model.starts[order - 1])).tolist()
+    shards = spark.createDataFrame([(i,) for i in filled], "id int").repartition(max(len(filled), 1))
+    return {order - 1: shards.mapInArrow(shorter, _BLOCKS).groupBy("shard").applyInArrow(write_counts, "shard int, n array<long>").collect()}
 
 
-def score_documents(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity)`` for every document of
     ``docs(doc_id, text)``.
 
@@ -256,7 +328,7 @@ def score_documents(docs: DataFrame, model: BigramModel) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 logs, counts, first = model.log_probabilities(part.column("text"))
-                base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
+                base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.size(1) + 1)))
                 n = np.diff(first)
                 score = np.add.reduceat(logs, first[:-1])
                 columns = {
@@ -277,7 +349,7 @@ def model_scores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document scored by a model of four fifths of them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    model = train_bigram_model(docs.where(~held_out))
+    model = train_model(docs.where(~held_out))
     try:
         scores = saved(score_documents(docs, model))
     finally:

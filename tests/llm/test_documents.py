@@ -28,7 +28,7 @@ def ranks_file():
 
 
 def model_scores(docs):
-    model = ngram_model.train_bigram_model(docs)
+    model = ngram_model.train_model(docs)
     rows = ngram_model.score_documents(docs, model).collect()
     model.store.delete()
     return rows
@@ -131,30 +131,33 @@ def test_samples_of_a_very_common_label_are_not_empty(spark):
     assert 10 < labelled_sample(rows, "id", "lang", 30).count() < 60
 
 
-def test_model_scores_match_the_formulas(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_model_scores_match_the_formulas(spark, order):
     chance = random.Random(3)
-    texts = [" ".join(chance.choices("a b c d e f g".split(), k=chance.randrange(12))) for _ in range(60)]
+    texts = [" ".join(chance.choices("a b c d e f g".split(), [9, 5, 3, 2, 2, 1, 1], k=chance.randrange(12))) for _ in range(90)]
     docs = documents(spark, texts)
-    model = ngram_model.train_bigram_model(docs.where("doc_id < 50"))
+    model = ngram_model.train_model(docs.where("doc_id < 70"), order)
     rows = ngram_model.score_documents(docs, model).collect()
     model.store.delete()
-    tokens = [[*t.split(), "</s>"] for t in texts]
-    pairs = Counter(p for t in tokens[:50] for p in zip(["<s>", *t], t))
-    before = Counter(b for _, b in pairs)
-    cut_pairs, cut_words = (ngram_model.discounts(*(sum(v == k for v in c.values()) for k in (1, 2, 3, 4))) for c in (pairs, before))
-    rest = sum(cut_words[min(v, 3)] for v in before.values()) / len(pairs)
-
-    def probability(a, b):
-        lower = max(before[b] - cut_words[min(before[b], 3)], 0) / len(pairs) + rest / (len(before) + 1)
-        context = {k: v for k, v in pairs.items() if k[0] == a}
+    tokens = [["<s>"] * (order - 1) + [*t.split(), "</s>"] for t in texts]
+    counts = {order: Counter(tuple(t[i - order + 1 : i + 1]) for t in tokens[:70] for i in range(order - 1, len(t)))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])  # once for each different word before it
+    cuts = {k: ngram_model.discounts(*(sum(v == i for v in c.values()) for i in (1, 2, 3, 4))) for k, c in counts.items()}
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        found, cut = counts[len(gram)], cuts[len(gram)]
+        context = {g: v for g, v in found.items() if g[:-1] == gram[:-1]}
         if not context:
-            return lower
-        left = sum(cut_pairs[min(v, 3)] for v in context.values())
-        return (max(pairs[a, b] - cut_pairs[min(pairs[a, b], 3)], 0) + left * lower) / sum(context.values())
+            return probability(gram[1:])
+        left = sum(cut[min(v, 3)] for v in context.values())
+        return (max(found[gram] - cut[min(found[gram], 3)], 0) + left * probability(gram[1:])) / sum(context.values())
 
     for row in rows:
         t = tokens[row["doc_id"]]
-        assert row["score"] == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip(["<s>", *t], t)))
+        assert row["score"] == pytest.approx(sum(math.log10(probability(tuple(t[i - order + 1 : i + 1]))) for i in range(order - 1, len(t))))
 
 
 def test_ids_are_those_of_the_vocabulary_file():
