@@ -4,6 +4,8 @@ A seed hashes some of the words in a short window, those that a fixed mask selec
 so a passage with a few replaced words still agrees with the benchmark in some seeds. Seeds of documents and benchmark
 are joined, and every hit fixes how a benchmark text would lie on the document. Around the hit the two are then
 compared word by word: it counts if a stretch of ``overlap`` words has at most the allowed share of replacements.
+
+A benchmark text shorter than the masks has one seed over all of its words, so exact copies of it are found.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ from corate.llm.words import constants, mix, text_slices, word_hashes
 @dataclass(frozen=True)
 class SeedParams:
     """``masks``: words that a seed uses (1) or ignores (0); all of one length. ``overlap``: words that must lie
-    alike, or the whole benchmark text if it is shorter; ``alike``: the share of them that must be equal."""
+    alike, or the whole benchmark text if it is shorter; ``alike``: the share of them that must be equal. ``phrase``: a
+    benchmark text of fewer words is found only where it is the whole document, as many texts hold such words by chance."""
 
     masks: tuple[str, ...] = ("11101001", "11010011", "10011101")
     overlap: int = 13
     alike: float = 0.8
+    phrase: int = 3
 
     @property
     def span(self) -> int:
@@ -54,18 +58,34 @@ def seed_hashes(words: np.ndarray, first: np.ndarray, params: SeedParams) -> tup
     return np.concatenate(found), np.tile(place, len(params.masks))
 
 
+def short_seeds(words: np.ndarray, first: np.ndarray, lengths: list[int], whole: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seed of every run of ``lengths`` words, and its first word. Runs shorter than ``whole`` must be all of a text."""
+    sizes = np.repeat(np.diff(first), np.diff(first))
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
+    found, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for n in lengths:
+        places.append(np.flatnonzero((left >= n) & ((n >= whole) | (sizes == n))))
+        parts = [words[places[-1] + i] * factor for i, factor in enumerate(constants(n, 8))]
+        found.append(mix(np.sum(parts, axis=0, dtype=np.uint64) + np.uint64(n)))
+    return np.concatenate(found), np.concatenate(places)
+
+
 def benchmark_seeds(benchmark: DataFrame, params: SeedParams) -> DataFrame:
-    """``(seed, item_id, item_place)`` for every window of ``benchmark(item_id, text)``."""
+    """``(seed, item_id, item_place, n_words)`` for every window of ``benchmark(item_id, text)``; ``n_words`` is null
+    unless the window is all of a short text."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 words, first = word_hashes(pc.utf8_lower(part.column("text")))
                 found, place = seed_hashes(words, first, params)
+                short, start = short_seeds(words, first, list(range(1, params.span)), params.span)
+                found, place = np.concatenate([found, short]), np.concatenate([place, start])
                 owner = np.searchsorted(first, place, side="right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), part.column("item_id").take(pa.array(owner)), pa.array(place - first[owner])], ["seed", "item_id", "item_place"])
+                n_words = pa.array(np.diff(first)[owner], mask=np.arange(len(place)) < len(place) - len(start))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), part.column("item_id").take(pa.array(owner)), pa.array(place - first[owner]), n_words], ["seed", "item_id", "item_place", "n_words"])
 
-    return benchmark.select("item_id", "text").mapInArrow(seeds, "seed long, item_id long, item_place long").distinct()
+    return benchmark.select("item_id", "text").mapInArrow(seeds, "seed long, item_id long, item_place long, n_words long").distinct()
 
 
 def text_words(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -79,9 +99,9 @@ def text_words(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.select(key, "text").mapInArrow(rows, f"{key} long, {name} array<long>")
 
 
-def document_regions(docs: DataFrame, bitmap: np.ndarray, params: SeedParams) -> DataFrame:
+def document_regions(docs: DataFrame, bitmap: np.ndarray, lengths: list[int], params: SeedParams) -> DataFrame:
     """``(doc_id, start, words, seeds, places)``: the stretches of documents around seeds that may be in the bitmap,
-    wide enough for every overlap that holds such a seed."""
+    wide enough for every overlap that holds such a seed. ``lengths`` are those of short benchmark texts."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     reach = params.overlap - 1
 
@@ -89,7 +109,7 @@ def document_regions(docs: DataFrame, bitmap: np.ndarray, params: SeedParams) ->
         for batch in batches:
             for part in text_slices(batch):
                 words, first = word_hashes(pc.utf8_lower(part.column("text")))
-                seeds, place = seed_hashes(words, first, params)
+                seeds, place = (np.concatenate(both) for both in zip(seed_hashes(words, first, params), short_seeds(words, first, lengths, params.phrase)))
                 hit = np.flatnonzero(may_contain(shared.value, seeds))
                 hit = hit[np.argsort(place[hit], kind="stable")]
                 seeds, place = seeds[hit], place[hit]
@@ -127,12 +147,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, params: SeedParams
     """``(doc_id, item_id, first_word, n_words, similarity)``: one row for each benchmark text found in a document of
     ``docs(doc_id, text)``, with its longest overlap. Clean documents have no row.
 
-    Null, empty and very short texts on either side match nothing: a benchmark text needs as many words as a mask.
-    Neither do rows without an id. Repeated rows count once, and other columns are ignored.
+    Texts without words match nothing on either side. Neither do rows without an id. Repeated rows count once, and other columns are ignored.
     """
     seeds = saved(benchmark_seeds(benchmark, params))
+    lengths = [r["n_words"] for r in seeds.select("n_words").distinct().dropna().collect()]  # fewer than a mask has places
     items = text_words(benchmark, "item_id", "item").dropDuplicates()
-    regions = saved(document_regions(docs, key_bitmap(seeds, "seed"), params))
+    regions = saved(document_regions(docs, key_bitmap(seeds, "seed"), lengths, params))
     hits = regions.select("doc_id", "start", F.explode(F.arrays_zip("seeds", "places")).alias("hit")).select("doc_id", "start", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
     laid = hits.join(seeds, "seed").select("doc_id", "start", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
 

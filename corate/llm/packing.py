@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ WHOLE_TOKENS = {"<|endoftext|>": 50256}
 
 END_TOKEN = 2
 
+#: Long white space before a word is cut by hand: the pattern would need a step back for each character of it.
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{1000,}}+(?=\S)(?!{'|'.join(map(re.escape, WHOLE_TOKENS))})")
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
 _MEMBER = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("offset", pa.int64())])
@@ -48,7 +53,10 @@ def tokenizer(ranks_file: str) -> tiktoken.Encoding:
 
 def token_ids(text: str, ranks_file: str) -> np.ndarray:
     """The document's ids with the end token."""
-    return np.array([*tokenizer(ranks_file).encode(text, allowed_special="all"), END_TOKEN], "<u4")
+    # White space before a word is one piece without its last character, which goes with the word.
+    cuts = [0, *(m.end() - 1 for m in _LONG_SPACE.finditer(text)), len(text)]
+    parts = [tokenizer(ranks_file).encode(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])]
+    return np.array([*chain.from_iterable(parts), END_TOKEN], "<u4")
 
 
 def document_pieces(docs: DataFrame, ranks_file: str, limit: int) -> DataFrame:

@@ -8,6 +8,7 @@ them, list items get their bullet or number, and the cells of a table are aligne
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -41,17 +42,32 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)"
 class Element:
     tag: str
     hidden: bool = False
-    parent: Element | None = None
     start: int = 1
     children: list[Element | str] = field(default_factory=list)
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of a page; ``root`` holds it."""
+    """Builds the tree of a page; ``root`` holds it. ``path`` has the open elements below the root, and ``places`` where
+    in it those of each tag are, so that an end tag is matched without a walk along the path."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Element("html")
+        self.root = Element("html")
+        self.path: list[Element] = []
+        self.places: dict[str, list[int]] = {}
+
+    @property
+    def open(self) -> Element:
+        return self.path[-1] if self.path else self.root
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i)  # as browsers read it, whatever its keyword
+
+    def close(self) -> None:
+        """End the page. A tag or comment that is still open has no text."""
+        if re.match(r"<[!?/A-Za-z]", self.rawdata):
+            self.rawdata = ""
+        super().close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and tag != "option":
@@ -64,12 +80,13 @@ class TreeBuilder(HTMLParser):
         given = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or "")) or (tag == "input" and given.get("type") == "hidden")
         start = given.get("start") or ""
-        element = Element(tag, hidden, self.open, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        element = Element(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
         if tag == "img" and given.get("alt"):
             element.children.append(given["alt"])
         self.open.children.append(element)
         if tag not in VOID:
-            self.open = element
+            self.places.setdefault(tag, []).append(len(self.path))
+            self.path.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -79,16 +96,17 @@ class TreeBuilder(HTMLParser):
         self.open.children.append(data)
 
     def _end(self, tags: set[str], limits: set[str]) -> None:
-        """Close the outermost open element of ``tags`` that lies within the nearest of ``limits``."""
-        element, found = self.open, None
-        while element.parent is not None and element.tag not in limits:
-            if element.tag in tags:
-                found = element
-                if len(tags) == 1:
-                    break
-            element = element.parent
-        if found is not None:
-            self.open = found.parent
+        """Close the outermost open element of ``tags`` that lies within the nearest of ``limits``; of one tag, the innermost."""
+        limit = max((self.places[tag][-1] for tag in limits if self.places.get(tag)), default=-1)
+        found = []
+        for tag in tags:
+            places = self.places.get(tag) or [-1]
+            if places[-1] > limit:
+                found.append(places[-1] if len(tags) == 1 else places[bisect_right(places, limit)])
+        if found:
+            for element in self.path[min(found) :]:
+                self.places[element.tag].pop()
+            del self.path[min(found) :]
 
 
 class _Page:
@@ -204,8 +222,8 @@ def visible_text(html: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for every page of ``pages(page_id, url, html)``. Any markup has a text, if
-    need be an empty one."""
+    """``(page_id, url, text, n_chars)`` for every page of ``pages(page_id, url, html)``. Markup is
+    read as browsers do, broken markup too; a null page has an empty text. Repeated rows and rows without an id stay."""
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

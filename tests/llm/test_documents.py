@@ -104,6 +104,13 @@ def test_benchmark_texts_are_found_with_replaced_words(spark):
     assert decontamination.find_contamination(documents(spark, texts), benchmark.where("item_id < 0")).count() == 0
 
 
+def test_short_benchmark_texts_are_found_as_they_are(spark):
+    items = [(0, "What is it?"), (1, "the cat sat on it"), (2, "yes"), (3, "one two three four five six seven"), (None, "one two three"), (1, "the cat sat on it")]
+    texts = ["so what IS it? yes", "yes", "the cat sat on them", "a the cat sat on it the cat sat on it", "one two three four five six seven", None, "what is"]
+    found = decontamination.find_contamination(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["n_words"]) for r in found.collect()) == [(0, 0, 1, 3), (1, 2, 0, 1), (3, 1, 1, 5), (4, 3, 0, 7)]
+
+
 def test_personal_data_is_found_and_repeated_numbers_follow():
     # Made-up addresses and numbers.
     text = "Mail a.b@mail.example.com or +1 (555) 555-0100, host 10.0.0.255 not 10.0.0.256; card 4111 1111 1111 1111."
@@ -163,7 +170,7 @@ def test_model_scores_match_the_formulas(spark, order):
 def test_ids_are_those_of_the_vocabulary_file():
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     mark = "<|endoftext|>"  # scraped texts hold it; these are made up for the test
-    for text in (mark, f"one {mark} two", f"one  {mark}\n\n two{mark}{mark}  ", f"a <|endoftext |> b {mark[:-1]}", "it's  12 é\n"):
+    for text in (mark, f"one {mark} two", f"one  {mark}\n\n two{mark}{mark}  ", f"a <|endoftext |> b {mark[:-1]}", "it's  12 é\n", f"{' ' * 3000}a{' ' * 1000}{mark}{' ' * 1001}b", " \t" * 200_000 + "c", " " * 500_000):
         assert packing.token_ids(text, ranks_file()).tolist() == [*whole.encode(text).ids, packing.END_TOKEN]
 
 

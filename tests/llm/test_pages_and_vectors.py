@@ -23,6 +23,10 @@ from corate.llm.page_text import extract_pages, visible_text
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("<div>" * 3000 + "deep", "deep"),
         ("</p></table><td>&lt;x&gt;", "<x>"),
+        ("a<![foo[x]]>b<![CDATA[c]]>d<![if !IE]>e<![endif]>", "abde"),
+        ("a<!-- never closed <p>b", "a"),
+        ("a < b<c", "a < b"),
+        ("<table><tr><td>" + "<i>" * 50_000 + "x" + "</b>" * 100_000 + "</i></table>", "x"),
     ],
 )
 def test_visible_text(html, text):
@@ -34,6 +38,12 @@ def test_extract_pages(spark):
     assert [(r["page_id"], r["text"], r["n_chars"]) for r in extract_pages(pages).orderBy("page_id").collect()] == [(1, "", 0), (2, "hi", 2)]
 
 
+def test_pages_without_ids_and_empty_tables(spark):
+    pages = spark.createDataFrame([(None, "u", "<p>x"), (1, None, "<p>x"), (1, None, "<p>x")], "page_id long, url string, html string")
+    assert [r["text"] for r in extract_pages(pages).collect()] == ["x"] * 3
+    assert extract_pages(pages.where("page_id > 1")).count() == 0
+
+
 def test_vectors_match_direct_comparison(spark):
     chance = random.Random(0)
     rows = [(0, None, 1), (1, [0.0] * 8, 1), (2, [1.0, None] * 4, 1), (3, [float("nan")] * 8, 1), (4, [1.0] * 8, None), (5, [1.0] * 3, 1), (6, [], 1)]
