@@ -1,14 +1,18 @@
 """Finding personal data with patterns and a skip-chain conditional random field.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers that are well formed. A random field then
-labels the other words that hold a digit or an "@": neighbouring ones depend on each other, and so do equal ones
-anywhere in the document, so that a number recognised once is recognised wherever it is repeated. The graph has loops;
-messages are passed along its edges for a fixed number of rounds. The field is trained on what the patterns find.
+labels the other words that hold a digit or an "@": neighbouring ones depend on each other, and so do equal or similar
+ones anywhere in the document, so that a number recognised once is recognised wherever it is repeated in another form.
+The graph has loops; messages are passed along its edges for a fixed number of rounds.
+
+The field learns from texts in which some of what the patterns find is repeated in a form that they miss, and as many
+made-up numbers of the same form stand for themselves. So only the repetition tells them apart.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -60,7 +64,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data, by kind and then by place."""
     spans = [(a, b, 0) for a, b in _emails(text)]
-    spans += [(*m.span(), 1) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+    spans += [(*m.span(), 1) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m.group().split("."))]
     for m in _CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -70,8 +74,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class WordGraph:
-    """The words to label of several texts. ``features``: three hashed features of each word; ``chain`` and ``skip``:
-    pairs of neighbouring words and of equal ones; ``kinds``: 1 + the kind of the pattern span over a word, or 0."""
+    """The words of several texts that may be personal data; a pattern span is one word. ``features``: four hashed features
+    of each; ``chain`` and ``skip``: pairs of neighbouring words and of equal or similar ones; ``kinds``: 1 + the kind of
+    each, or 0; ``known``: whether a pattern found it."""
 
     owner: np.ndarray
     bounds: np.ndarray
@@ -79,39 +84,59 @@ class WordGraph:
     chain: np.ndarray
     skip: np.ndarray
     kinds: np.ndarray
+    known: np.ndarray
 
 
 def _hashed(value: str) -> int:
     return int.from_bytes(hashlib.blake2s(value.encode("utf-8", "replace"), digest_size=4).digest(), "little") % (1 << _BITS)
 
 
-def word_graph(texts: list[str], spans: list[list[Span]]) -> WordGraph:
+def _words(text: str, spans: list[Span]) -> list[Span]:
+    """The spans and the other words with a digit or an "@", in order and apart; kinds are one higher, and 0 for words."""
+    cover: list[Span] = []
+    for start, end, kind in sorted(spans):
+        if not cover or start >= cover[-1][1]:
+            cover.append((start, end, kind + 1))
+    words, at = [], 0
+    for match in _SIGNED_WORD.finditer(text):
+        word = match.group().strip(".,;:!?\"'()[]{}<>|*%&$#")
+        start = match.start() + match.group().index(word)
+        while at < len(cover) and cover[at][1] <= start:
+            words.append(cover[at])
+            at += 1
+        if word and (at == len(cover) or start + len(word) <= cover[at][0]):
+            words.append((start, start + len(word), 0))
+    return words + cover[at:]
+
+
+def _keys(value: str) -> set[str]:
+    """Words that share a key are equal or similar: the same signs, the same last seven digits or the same name before "@"."""
+    signs = re.sub(r"[^0-9a-z@]", "", value.lower())
+    digits = re.sub(r"[^0-9]", "", value)
+    return {signs} | ({digits[-7:]} if len(digits) >= 7 else set()) | ({signs[: signs.index("@") + 1]} if "@" in signs[1:] else set())
+
+
+def word_graph(texts: list[str], spans: list[list[Span]], hidden: list[list[Span]] | None = None) -> WordGraph:
+    """The graph of texts with their pattern spans. ``hidden`` has spans for learning that no pattern finds."""
     rows, chain, skip = [], [], []
-    for owner, (text, found) in enumerate(zip(texts, spans)):
-        last_end, last_seen = -2, {}
-        cover = sorted(found)
-        at = 0
-        for match in _SIGNED_WORD.finditer(text):
-            word = match.group().strip(".,;:!?\"'()[]{}<>|*%&$#")
-            if not word:
-                continue
-            start = match.start() + match.group().index(word)
-            end = start + len(word)
-            while at < len(cover) and cover[at][1] <= start:
-                at += 1
-            kind = next((1 + k for a, b, k in cover[at : at + 4] if a < end and start < b), 0)
-            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", word[:64]))
-            before = text[max(0, match.start() - 24) : match.start()].split()
-            number = len(rows)
-            rows.append((owner, start, end, _hashed(shape), _hashed(f"<{before[-1].lower() if before else ''}"), _hashed(f"#{min(len(word), 40)}{'@' in word}"), kind))
-            if match.start() - last_end == 1:
+    for owner, text in enumerate(texts):
+        secret = {s[:2] for s in hidden[owner]} if hidden else set()
+        last_end, last_seen = -9, {}
+        for start, end, kind in _words(text, spans[owner] + (hidden[owner] if hidden else [])):
+            value, number = text[start:end], len(rows)
+            digits = re.sub(r"[^0-9]", "", value[:64])
+            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", value[:64]))
+            before = text[max(0, start - 24) : start].split()
+            features = (shape, f"<{before[-1].lower() if before else ''}", f"#{min(len(value), 40)}{'@' in value}", f"={len(digits)}{passes_luhn(digits)}")
+            rows.append((owner, start, end, *map(_hashed, features), kind, kind > 0 and (start, end) not in secret))
+            if not text[max(last_end, 0) : start].strip() and start - last_end < 3:
                 chain.append((number - 1, number))
-            key = re.sub(r"[^0-9a-z@]", "", word.lower())
-            if key in last_seen:
-                skip.append((last_seen[key], number))
-            last_seen[key], last_end = number, match.end()
-    table = np.array(rows, np.int64).reshape(-1, 7)
-    return WordGraph(table[:, 0], table[:, 1:3], table[:, 3:6], np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2), table[:, 6])
+            keys = _keys(value)
+            skip += [(other, number) for other in {last_seen[k] for k in keys if k in last_seen}]
+            last_seen |= dict.fromkeys(keys, number)
+            last_end = end
+    table = np.array(rows, np.int64).reshape(-1, 9)
+    return WordGraph(table[:, 0], table[:, 1:3], table[:, 3:7], np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2), table[:, 7], table[:, 8] > 0)
 
 
 @dataclass(frozen=True)
@@ -124,9 +149,9 @@ class SkipChainField:
     skip: np.ndarray
 
     def probabilities(self, graph: WordGraph, rounds: int = 8) -> np.ndarray:
-        """Each word's label probabilities by loopy belief propagation. Words under a pattern span keep its label."""
+        """Each word's label probabilities by loopy belief propagation. What a pattern found keeps its label."""
         own = self.weights[graph.features].sum(axis=1)
-        own[graph.kinds > 0] = np.where(np.arange(own.shape[1]) == graph.kinds[graph.kinds > 0][:, None], 0, -30)
+        own[graph.known] = np.where(np.arange(own.shape[1]) == graph.kinds[graph.known][:, None], 0, -30)
         source = np.concatenate([graph.chain[:, 0], graph.skip[:, 0], graph.chain[:, 1], graph.skip[:, 1]])
         target = np.roll(source, len(source) // 2)
         joint = np.concatenate([np.broadcast_to(m, (n, *m.shape)) for m, n in ((self.chain, len(graph.chain)), (self.skip, len(graph.skip)), (self.chain.T, len(graph.chain)), (self.skip.T, len(graph.skip)))])
@@ -141,36 +166,71 @@ class SkipChainField:
         return belief / belief.sum(axis=1, keepdims=True)
 
 
-def fit_field(texts: list[str], rounds: int = 60) -> SkipChainField:
-    """Fit the field piece by piece: the features by logistic regression, each kind of edge by how much more often than
-    by chance its two words have given labels."""
-    graph = word_graph(texts, [pattern_spans(t) for t in texts])
-    n = len(KINDS) + 1
-    truth = np.eye(n)[graph.kinds]
-    weights, square = np.zeros((1 << _BITS, n)), np.ones((1 << _BITS, n))
-    for _ in range(rounds if len(truth) else 0):
+def _disguised(value: str, kind: int) -> str:
+    """The same data in a form that its pattern doesn't match."""
+    if kind == 0:
+        name, domain = value.split("@", 1)
+        return f"{name}@{domain.split('.')[0]}"
+    if kind == 1:
+        return value.replace(".", "-")
+    digits = re.sub(r"[^0-9]", "", value)
+    return ".".join(digits[i : i + 4] for i in range(0, len(digits), 4))
+
+
+def lesson(text: str, chance: random.Random) -> tuple[str, list[Span], list[Span]]:
+    """The text with one of its pattern spans repeated in disguise, or with a made-up number of the same form, at a gap
+    between words; then its pattern spans, and what is hidden from them."""
+    spans = pattern_spans(text)
+    gaps = [m.start() for m in re.finditer(r"\s", text)]
+    if not spans or not gaps:
+        return text, spans, []
+    start, end, kind = chance.choice(spans)
+    repeat, gap = chance.random() < 0.5, chance.choice(gaps)
+    value = _disguised(text[start:end], kind)
+    if not repeat:
+        value = re.sub(r"[0-9]", lambda _: str(chance.randrange(10)), value if kind else f"{chance.randrange(10**6)}{value[::2]}")
+    changed = f"{text[:gap]} {value}{text[gap:]}"
+    found, place = pattern_spans(changed), (gap + 1, gap + 1 + len(value))
+    if len(found) != len(spans) or any(a < place[1] and place[0] < b for a, b, _ in found):
+        return text, spans, []  # a pattern matches it after all, or it broke another one
+    return changed, found, [(*place, kind)] if repeat else []
+
+
+def fit_field(texts: list[str], rounds: int = 100) -> SkipChainField:
+    """Fit the field on a ``lesson`` from each text. For every word that no pattern found, the probability of its label
+    given those of the words joined to it is raised, step by step."""
+    chance = random.Random(0)
+    lessons = [lesson(text, chance) for text in texts]
+    graph = word_graph(*(list(column) for column in zip(*lessons))) if lessons else word_graph([], [])
+    n, kinds = len(KINDS) + 1, graph.kinds
+    truth, asked = np.eye(n)[kinds], ~graph.known[:, None]
+    values = [np.zeros((1 << _BITS, n)), np.zeros((n, n)), np.zeros((n, n))]
+    squares = [np.ones_like(v) for v in values]
+    (left, right), (one, other) = graph.chain.T, graph.skip.T
+    for _ in range(rounds if asked.any() else 0):
+        weights, chain, skip = values
         scores = weights[graph.features].sum(axis=1)
+        np.add.at(scores, right, chain[kinds[left]])
+        np.add.at(scores, left, chain.T[kinds[right]])
+        np.add.at(scores, np.concatenate([one, other]), skip[kinds[np.concatenate([other, one])]])
         found = np.exp(scores - scores.max(axis=1, keepdims=True))
-        slope = truth - found / found.sum(axis=1, keepdims=True)
-        gradient = np.stack([np.bincount(graph.features.ravel(), np.repeat(s, 3), 1 << _BITS) for s in slope.T], axis=1)
-        square += gradient**2
-        weights += 0.5 * gradient / np.sqrt(square)
-
-    def association(edges: np.ndarray) -> np.ndarray:
-        seen = np.full((n, n), 0.5)
-        np.add.at(seen, (graph.kinds[edges[:, 0]], graph.kinds[edges[:, 1]]), 1)
-        seen = seen + seen.T
-        share = seen.sum(axis=1) / seen.sum()
-        return np.clip(np.log(seen / seen.sum() / np.outer(share, share)), -4, 4)
-
-    return SkipChainField(weights, association(graph.chain), association(graph.skip))
+        slope = (truth - found / found.sum(axis=1, keepdims=True)) * asked
+        gradients = [np.stack([np.bincount(graph.features.ravel(), np.repeat(s, 4), 1 << _BITS) for s in slope.T], axis=1), np.zeros((n, n)), np.zeros((n, n))]
+        np.add.at(gradients[1], kinds[left], slope[right])
+        np.add.at(gradients[1].T, kinds[right], slope[left])
+        np.add.at(gradients[2], kinds[np.concatenate([other, one])], slope[np.concatenate([one, other])])
+        gradients[2] += gradients[2].T.copy()
+        for value, square, gradient in zip(values, squares, gradients):
+            square += gradient**2
+            value += 0.5 * gradient / np.sqrt(square)
+    return SkipChainField(*values)
 
 
 def train_on_documents(docs: DataFrame, sample_size: int = 3000) -> SkipChainField:
     """Fit on about ``sample_size`` whole texts of ``docs(doc_id, text)``, chosen by a hash of their id among those
     with a digit or an "@"."""
     signed = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    share = sample_size / max(docs.count(), 1)
+    share = sample_size / max(signed.count(), 1)
     return fit_field(signed.where(in_share(F.xxhash64("doc_id"), share)).toArrow().sort_by("doc_id")["text"].to_pylist())
 
 

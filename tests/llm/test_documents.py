@@ -117,11 +117,19 @@ def test_personal_data_is_found_and_repeated_numbers_follow():
     spans = personal_data.pattern_spans(text)
     assert [text[a:b] for a, b, _ in spans] == ["a.b@mail.example.com", "10.0.0.255", "4111 1111 1111 1111", "+1 (555) 555-0100"]
     assert personal_data.redacted(text, spans) == "Mail <email> or <phone>, host <ip> not 10.0.0.256; card <card>."
-    lessons = [f"pay with card 41111111111111{d:02d} now" for d in range(100)]
-    field = personal_data.fit_field(lessons + ["call room 12 today"] * 40)
-    repeated = "card 4111111111111111 again 4111-1111-1111-1111! room 12"
+    assert personal_data.pattern_spans(f"{'0' * 5000}1.2.3.4 and 1.2.3.{'9' * 5000}") == [(0, 5007, 1)]
+
+    def card(body):
+        return next(f"{body}{d}" for d in range(10) if personal_data.passes_luhn(f"{body}{d}"))
+
+    chance = random.Random(7)
+    texts = [f"{chance.choice(['pay with', 'use', 'take'])} card {card(chance.randrange(10**14, 10**15))} in room {chance.randrange(99)} or order {chance.randrange(10**15, 10**16)} now" for _ in range(400)]
+    field = personal_data.fit_field(texts)
+    known = card(411111111111111)
+    repeated = f"card {known} again {known[:4]}.{known[4:8]}.{known[8:12]}.{known[12:]}! room 12, order 1234567812345678 or 5555.6666.7777.8888"
     (base, every), = personal_data.all_spans([repeated], field)
-    assert set(base) <= set(every) and all(repeated[a:b] != "12" for a, b, _ in every)
+    assert [repeated[a:b] for a, b, _ in base] == [known]
+    assert [repeated[a:b] for a, b, _ in every] == [known, f"{known[:4]}.{known[4:8]}.{known[8:12]}.{known[12:]}"]
 
 
 def test_languages_switch_within_a_text():
