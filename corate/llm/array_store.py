@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from corate.llm.storage import checkpoint_folder
 
 
 class ArrayStore:
-    """Named arrays in one new folder. Writing a name again replaces the whole array, so a repeated task does no harm."""
+    """Named flat arrays in one new folder. Writing a name again replaces the whole array, so a repeated task does no harm.
+
+    Whole numbers take as few bytes as the largest one needs. The last byte of a file names the type of its numbers.
+    """
 
     def __init__(self, uri: str):
         self.uri = uri
@@ -39,27 +43,36 @@ class ArrayStore:
     def write(self, name: str, array: np.ndarray) -> None:
         files, path = self._files()
         part = f"{path}/{name}.{uuid.uuid4().hex}"
+        if array.dtype.kind == "u":
+            array = array.astype(np.min_scalar_type(array.max(initial=0)))
         with files.open_output_stream(part) as out:
             out.write(pa.py_buffer(np.ascontiguousarray(array)))
+            out.write(array.dtype.char.encode())
         files.move(part, f"{path}/{name}")
 
-    def read(self, name: str, kind: type) -> np.ndarray:
-        """The array, mapped into memory; from a remote store by way of a temporary file that has no name."""
+    def read(self, name: str) -> np.ndarray:
+        """The array, mapped into memory; from a remote store by way of a temporary file that has no name. An array never
+        written is empty."""
         if name not in self._mapped:
             files, path = self._files()
             source = f"{path}/{name}"
             if not files.get_file_info(source).size:
-                self._mapped[name] = np.empty(0, kind)
+                self._mapped[name] = np.empty(0, np.uint64)
             elif isinstance(files, fs.LocalFileSystem):
-                self._mapped[name] = np.memmap(source, kind, "r")
+                self._mapped[name] = self._map(source)
             else:
                 with tempfile.TemporaryFile() as copy, files.open_input_stream(source) as stream:
                     while block := stream.read(8 << 20):
                         copy.write(block)
                     copy.flush()
-                    self._mapped[name] = np.memmap(copy, kind, "r")
+                    self._mapped[name] = self._map(copy)
         return self._mapped[name]
 
+    @staticmethod
+    def _map(file: str | BinaryIO) -> np.ndarray:
+        whole = np.memmap(file, np.uint8, "r")
+        return whole[:-1].view(chr(whole[-1]))
+
     def delete(self) -> None:
         """Remove the folder that ``create`` made."""
         files, path = self._files()

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +52,12 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers compressed with their first bytes together, then their second ones and so on: most high bytes are 0."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _blocks(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
@@ -161,10 +162,10 @@ class NgramModel:
         cuts = np.concatenate([np.searchsorted(found, self.bounds(order)), [len(found)]])
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            known, at = _find(self.store.read(f"keys-{order}-{shard}", np.uint64), found[part])
+            known, at = _find(self.store.read(f"keys-{order}-{shard}"), found[part])
             numbers[part][known] = at + self.starts[order - 1][shard]
             for value, name in zip(values, columns):
-                value[part][known] = self.store.read(f"{name}-{shard}", np.uint32)[at]
+                value[part][known] = self.store.read(f"{name}-{shard}")[at]
         return numbers[place], [value[place] for value in values]
 
     def keys(self, order: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -188,7 +189,7 @@ class NgramModel:
         cuts = np.searchsorted(found, self.starts[order - 2])
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
-            inner[part] = self.store.read(f"keys-{order - 1}-{shard}", np.uint64)[found[part] - self.starts[order - 2][shard]]
+            inner[part] = self.store.read(f"keys-{order - 1}-{shard}")[found[part] - self.starts[order - 2][shard]]
         inner[: cuts[-1]] = self.without_first_word(order - 1, inner[: cuts[-1]])
         if order > 3:
             inner[: cuts[-1]] = self.find(order - 2, inner[: cuts[-1]])[0]
@@ -203,13 +204,13 @@ class NgramModel:
         for shard in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[shard], cuts[shard + 1])
             if order == 2:
-                values[part] = self.store.read(f"contexts-{shard}", np.float32).reshape(-1, 4)[found[part] - bounds[shard]]
+                values[part] = self.store.read(f"contexts-{shard}").reshape(-1, 4)[found[part] - bounds[shard]]
                 continue
-            ordered = self.store.read(f"keys-{order}-{shard}", np.uint64)
+            ordered = self.store.read(f"keys-{order}-{shard}")
             begin, end = (np.searchsorted(ordered, (found[part] + i).astype(np.uint64) << self.bits) for i in (0, 1))
             group = np.repeat(np.arange(len(begin)), end - begin)
             at = np.arange(len(group)) + np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin)
-            values[part] = _statistics(self.store.read(f"counts-{order}-{shard}", np.uint32)[at], group, len(begin))
+            values[part] = _statistics(self.store.read(f"counts-{order}-{shard}")[at], group, len(begin))
         return values[place]
 
     def log_probabilities(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -303,7 +304,7 @@ def _count_words_before(spark: SparkSession, model: NgramModel, order: int, writ
     def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column("id").to_pylist():
-                keys = model.without_first_word(order, np.array(model.store.read(f"keys-{order}-{shard}", np.uint64)))
+                keys = model.without_first_word(order, np.array(model.store.read(f"keys-{order}-{shard}")))
                 yield _blocks(*np.unique(keys, return_counts=True), bounds)
 
     def write_counts(table: pa.Table) -> pa.Table:  # every n-gram has a word or a start mark before it, so none is missing
