@@ -29,7 +29,7 @@ from corate.llm.words import constants, text_slices, word_hashes
 _END = constants(1, 6)[0]
 
 #: Tokens that a task counts before it sends a block; about 100 bytes of memory each.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 3_000_000
 
 #: Training tokens for each shard of the arrays, if that makes more shards than shuffle partitions.
 SHARD_TOKENS = 4_000_000
@@ -243,13 +243,14 @@ def train_model(docs: DataFrame, order: int = 3) -> NgramModel:
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // 6 // SHARD_TOKENS)
     model = NgramModel(store, order, starts=(np.zeros(shards + 1, np.int64),))
 
-    def write(model: NgramModel, order: int, shard: int, name: str, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Store one shard's counts. Returns how many keys it has, and how many of them have a count of 1, 2, 3, 4, or 3 and more."""
+    def write(model: NgramModel, shard: int, name: str, counts: np.ndarray) -> pa.Table:
+        """Store the counts of a shard whose keys are stored. Returns how many it has, and how many of them have a count of 1, 2, 3, 4, or 3 and more."""
         store.write(f"{name}-{shard}", counts.astype(np.uint32))
         if name == "counts-2":
             begin, end = model.context_bounds(2)[shard : shard + 2]
+            keys = np.array(store.read(f"keys-2-{shard}"), np.uint64)
             store.write(f"contexts-{shard}", _statistics(counts, (keys >> model.bits).astype(np.int64) - begin, end - begin).astype(np.float32))
-        n = [len(keys), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts >= 3).sum())]
+        n = [len(counts), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts >= 3).sum())]
         return pa.table({"shard": pa.array([shard], pa.int32()), "n": pa.array([n], pa.list_(pa.int64()))})
 
     def sizes(rows: list) -> np.ndarray:
@@ -262,7 +263,7 @@ def train_model(docs: DataFrame, order: int = 3) -> NgramModel:
     def write_words(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
         store.write(f"keys-1-{shard}", keys)
-        return write(model, 1, shard, "seen", keys, counts)
+        return write(model, shard, "seen", counts)
 
     rows = _counted(docs, lambda text: _tokens(text)[0], model.bounds(1)).groupBy("shard").applyInArrow(write_words, "shard int, n array<long>").collect()
     model = replace(model, starts=(sizes(rows),), tokens=sum(row["n"][1] for row in rows))
@@ -292,28 +293,29 @@ def _count_order(docs: DataFrame, model: NgramModel, order: int, write: Callable
     def write_keys(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
         model.store.write(f"keys-{order}-{shard}", keys)
-        return write(model, order, shard, f"counts-{order}", keys, counts)
+        return write(model, shard, f"counts-{order}", counts)
 
     return {order: _counted(docs, keys_of, model.bounds(order)).groupBy("shard").applyInArrow(write_keys, "shard int, n array<long>").collect()}
 
 
 def _count_words_before(spark: SparkSession, model: NgramModel, order: int, write: Callable) -> dict[int, list]:
     """Replace the counts of the n-grams of ``order - 1`` by the number of different words before them."""
-    bounds = model.bounds(order - 1) if order > 2 else model.starts[0][:-1].astype(np.uint64)
+    bounds = model.starts[order - 2][:-1].astype(np.uint64)
 
-    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column("id").to_pylist():
-                keys = model.without_first_word(order, np.array(model.store.read(f"keys-{order}-{shard}")))
-                yield _blocks(*np.unique(keys, return_counts=True), bounds)
+                shorter = model.without_first_word(order, np.array(model.store.read(f"keys-{order}-{shard}"), np.uint64))
+                numbers = shorter if order == 2 else model.find(order - 1, shorter)[0]
+                yield _blocks(*np.unique(numbers, return_counts=True), bounds)
 
     def write_counts(table: pa.Table) -> pa.Table:  # every n-gram has a word or a start mark before it, so none is missing
-        shard, keys, counts = _merged(table)
-        return write(model, order - 1, shard, f"counts-{order - 1}", keys, counts)
+        shard, _, counts = _merged(table)
+        return write(model, shard, f"counts-{order - 1}", counts)
 
     filled = np.flatnonzero(np.diff(model.starts[order - 1])).tolist()
     shards = spark.createDataFrame([(i,) for i in filled], "id int").repartition(max(len(filled), 1))
-    return {order - 1: shards.mapInArrow(shorter, _BLOCKS).groupBy("shard").applyInArrow(write_counts, "shard int, n array<long>").collect()}
+    return {order - 1: shards.mapInArrow(ends, _BLOCKS).groupBy("shard").applyInArrow(write_counts, "shard int, n array<long>").collect()}
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
