@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from corate.operators import prepare, scoring, similarity, skew
 from corate.params import DEFAULTS, Params, validate
+from corate.storage import checkpointed
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,12 @@ class Prepared:
     """The most-rated items and their salt counts (see ``corate.operators.skew``)."""
 
 
-def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) -> Prepared:
-    """Run both gates once on the raw rows and derive the working set and seed split."""
+def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS, once: bool = False) -> Prepared:
+    """Run both gates once on the raw rows and derive the working set and seed split.
+
+    A plan reads the rows of eligible users several times: for norms, both sides of the pairs, sources and seeds. With
+    ``once`` they are computed now and kept in the checkpoint folder, so the join with the user gate isn't repeated.
+    """
     validate(params)
     per_user = prepare.user_counts(interactions)
     per_item = prepare.item_counts(interactions)
@@ -61,6 +66,8 @@ def prepare_interactions(interactions: DataFrame, params: Params = DEFAULTS) ->
     hot_users = skew.hot_keys(per_user, "user_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
     hot_items = skew.hot_keys(per_item, "item_id", "n_rows", params.hot_key_rows, params.max_hot_keys)
     user_rows = prepare.rows_of_users(interactions, users, hot_users)
+    if once:
+        user_rows = checkpointed(user_rows)
     # Every rated item has at least one row, so a gate of one needs no join.
     rows = prepare.eligible_rows_sized(user_rows, items, hot_items) if params.min_item_rows > 1 else user_rows
     history = prepare.rank_seed_items(

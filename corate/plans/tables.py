@@ -76,8 +76,8 @@ def rejected_rating_lines_query(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- gates and views
 
 
-def _prepared(spark: SparkSession, tables_dir: str, params: Params = DEFAULTS):
-    return recommender.prepare_interactions(ratings_interactions(spark, tables_dir), params)
+def _prepared(spark: SparkSession, tables_dir: str, params: Params = DEFAULTS, once: bool = True) -> recommender.Prepared:
+    return recommender.prepare_interactions(ratings_interactions(spark, tables_dir), params, once)
 
 
 def positive_interactions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def eligible_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eligible_interactions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings whose user and item both pass their gates."""
-    return _prepared(spark, tables_dir).rows.select("user_id", "item_id", "score")
+    return _prepared(spark, tables_dir, once=False).rows.select("user_id", "item_id", "score")
 
 
 def user_histories_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,47 +114,47 @@ def item_raters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_seed_items_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible users' positive ratings flagged as seed or overflow."""
-    return _prepared(spark, tables_dir).history
+    return _prepared(spark, tables_dir, once=False).history
 
 
 # ---------------------------------------------------------------- similarity steps
 
 
-def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _prepared(spark, tables_dir).rows.select("user_id", "item_id", "score", "user_rows")
-    return similarity.co_rated_pairs(rows, DEFAULTS.pair_chunk_rows)
+def _distinct_products(prepared: recommender.Prepared) -> DataFrame:
+    """Repeated rows give equal products, so they are merged before they are paired."""
+    rows = prepared.rows.select("user_id", "item_id", "score", "user_rows").distinct()
+    return similarity.distinct_pair_products(similarity.co_rated_pairs(rows, DEFAULTS.pair_chunk_rows))
 
 
 def item_squared_norms_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared length of each eligible item's rating vector."""
-    return similarity.item_squared_norms(_prepared(spark, tables_dir).rows)
+    return similarity.item_squared_norms(_prepared(spark, tables_dir, once=False).rows)
 
 
 def co_rated_pairs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of two rows of one eligible user with different items, and their product."""
-    return _pairs(spark, tables_dir).select(*PAIR_COLUMNS)
+    rows = _prepared(spark, tables_dir).rows.select("user_id", "item_id", "score", "user_rows")
+    return similarity.co_rated_pairs(rows, DEFAULTS.pair_chunk_rows).select(*PAIR_COLUMNS)
 
 
 def distinct_pair_products_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-rated pair rows with equal products of one user and pair counted once."""
-    return similarity.distinct_pair_products(_pairs(spark, tables_dir)).select(*PAIR_COLUMNS)
-
-
-def _all_dots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similarity.pair_dot_products(similarity.distinct_pair_products(_pairs(spark, tables_dir)))
+    return _distinct_products(_prepared(spark, tables_dir)).select(*PAIR_COLUMNS)
 
 
 def pair_dot_products_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dot product of every co-rated item pair, zero and negative included."""
-    return _all_dots(spark, tables_dir)
+    return similarity.pair_dot_products(_distinct_products(_prepared(spark, tables_dir)))
+
+
+def _cosines(prepared: recommender.Prepared, products: DataFrame) -> DataFrame:
+    return similarity.pair_cosine(similarity.pair_dot_products(products), similarity.item_squared_norms(prepared.rows))
 
 
 def pair_cosine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine of every co-rated item pair before the threshold; null for a zero norm."""
     prepared = _prepared(spark, tables_dir)
-    return similarity.pair_cosine(
-        _all_dots(spark, tables_dir), similarity.item_squared_norms(prepared.rows)
-    )
+    return _cosines(prepared, _distinct_products(prepared))
 
 
 def _thresholded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,8 +297,12 @@ def latest_ratings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_neighbors_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item neighbours over the latest ratings, beside each pair's cosine over all ratings."""
     latest = latest_ratings_query(spark, tables_dir).select("user_id", "item_id", "score")
-    both = similarity.symmetrize_pairs(pair_cosine_query(spark, tables_dir)).withColumnRenamed("cosine", "cosine_all_rows")
-    return recommender.item_neighbors(latest).join(both, ["item_id", "neighbor_id"], "left")
+    neighbors = checkpointed(recommender.item_neighbors(latest))
+    wanted = neighbors.select(F.least("item_id", "neighbor_id").alias("item_a"), F.greatest("item_id", "neighbor_id").alias("item_b")).distinct()
+    prepared = _prepared(spark, tables_dir)
+    cosines = _cosines(prepared, _distinct_products(prepared).join(wanted, ["item_a", "item_b"], "left_semi"))
+    both = similarity.symmetrize_pairs(cosines).withColumnRenamed("cosine", "cosine_all_rows")
+    return neighbors.join(both, ["item_id", "neighbor_id"], "left")
 
 
 def recommend_every_user_query(spark: SparkSession, tables_dir: str) -> DataFrame:

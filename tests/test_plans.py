@@ -32,6 +32,14 @@ def test_no_python_and_no_cartesian(spark, parquet_rows):
         assert "Cartesian" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_the_user_gate_is_joined_once(spark, parquet_rows):
+    prepared = recommender.prepare_interactions(parquet_rows, Params(), once=True)
+    nb = recommender.neighbors_from(prepared, Params())
+    for df in (nb, recommender.recommendations_from(prepared, nb, Params())):
+        assert "ReadSchema: struct<user_id" not in physical(df)  # the gate and its join read users; nothing after them does
+    assert "ReadSchema: struct<user_id" in physical(recommender.item_neighbors(parquet_rows, Params()))
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, parquet_rows):
     nb = recommender.item_neighbors(parquet_rows, Params())
     recs = recommender.recommend(parquet_rows, nb, Params())
