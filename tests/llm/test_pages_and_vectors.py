@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from corate.llm import embedding_duplicates
 from corate.llm.embedding_duplicates import GraphParams, near_duplicate_vectors
 from corate.llm.page_text import extract_pages, visible_text
 
@@ -68,13 +69,19 @@ def test_vectors_match_direct_comparison(spark):
     assert sorted(rows, key=lambda r: r[0] or 0) == [(None, 0, None, True)] * 2 + [(4, 2, 4, True)] * 2 + [(5, 2, 4, False)]
 
 
-def test_rare_links_are_found_in_deep_trees(spark):
+def test_the_descent_finds_what_few_trees_miss(spark, monkeypatch):
     chance = np.random.default_rng(1)
     vectors = chance.standard_normal((4000, 48))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    aside = chance.standard_normal((200, 48))
-    aside -= (aside * vectors[:200]).sum(axis=1, keepdims=True) * vectors[:200]
-    vectors[200:400] = 0.935 * vectors[:200] + math.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
-    found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(table, GraphParams(leaf=10)).collect()}
-    assert sum(found[i + 200] == i for i in range(200)) >= 194
+    aside = chance.standard_normal((300, 48))
+    aside -= (aside * vectors[:300]).sum(axis=1, keepdims=True) * vectors[:300]
+    vectors[300:600] = 0.935 * vectors[:300] + math.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+
+    def recall(**params):
+        found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(table, GraphParams(leaf=20, **params)).collect()}
+        return sum(found[i + 300] == i for i in range(300)) / 300
+
+    assert recall() >= 0.99
+    monkeypatch.setattr(embedding_duplicates, "introduced", lambda lists, points, n: lists.limit(0))
+    assert recall(recall=0) < 0.9
