@@ -92,7 +92,9 @@ def pair_cosine(dots: DataFrame, norms: DataFrame) -> DataFrame:
 
     Null when the denominator is zero (an item whose rows all score zero).
     The norms table has one row per item, so it is broadcast whenever its
-    measured size allows and shuffled otherwise.
+    measured size allows and shuffled otherwise. Then the pairs of one item meet in
+    one task: one short row for each item rated together with it, however many
+    users did so.
     """
     norm_a = norms.select(F.col("item_id").alias("item_a"), F.col("sq_norm").alias("sq_a"))
     norm_b = norms.select(F.col("item_id").alias("item_b"), F.col("sq_norm").alias("sq_b"))

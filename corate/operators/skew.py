@@ -14,7 +14,7 @@ broadcast, and no other key is a large part of the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = "_salts"
@@ -59,3 +59,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataF
         .drop(SALTS)
     )
     return spread.join(copies, [key, SALT], how).drop(SALT)
+
+
+def copied_join(big: DataFrame, small: DataFrame, key: str, by: str, copies: Column) -> DataFrame:
+    """``big.join(small, key)``, with the rows of every key spread over ``copies`` tasks by a hash of ``by``.
+
+    For a ``small`` of short rows whose hot keys are known beforehand, or cannot
+    be told without counting the rows of ``big``. ``copies`` is a number of at
+    least 1 that depends on nothing but ``key``.
+    """
+    spread = big.withColumn(SALT, F.pmod(F.xxhash64(by), copies).cast("int"))
+    copied = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))))
+    return spread.join(copied, [key, SALT]).drop(SALT)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corate.operators.skew import hot_keys, salted_join
+from corate.operators.popularity import popular_places
+from corate.operators.skew import copied_join, hot_keys, salted_join
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,24 @@ def test_hot_keys_hold_a_share_of_all_rows(spark, big):
 def test_unsupported_join_type(big, small):
     with pytest.raises(ValueError):
         salted_join(big, small, "k", "left", small)
+
+
+def test_copied_join_deals_one_key_to_many_tasks(spark, big, small):
+    copies = F.when(F.col("k") == 1, 16).otherwise(1)
+    got = copied_join(big, small, "k", "v", copies)
+    assert got.columns == big.join(small, "k").columns
+    assert rows_of(got) == rows_of(big.join(small, "k"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = copied_join(big, small, "k", "v", copies).where("k = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert tasks > 1
+
+
+def test_popular_items_are_numbered_in_ranges_of_their_ids(spark):
+    rows = spark.range(3000).select(F.lit(1).cast("long").alias("user_id"), (F.col("id") * 7).alias("item_id"), F.lit(5.0).alias("score"))
+    assert [tuple(r) for r in popular_places(rows).orderBy("place").collect()] == [(7 * i, i + 1) for i in range(3000)]
