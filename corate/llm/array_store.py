@@ -70,7 +70,7 @@ class ArrayStore:
 
     @staticmethod
     def _map(file: str | BinaryIO) -> np.ndarray:
-        whole = np.memmap(file, np.uint8, "r")
+        whole = np.memmap(file, np.uint8, "r").view(np.ndarray)  # slices of a plain array cost less
         return whole[:-1].view(chr(whole[-1]))
 
     def delete(self) -> None:

@@ -34,6 +34,9 @@ BLOCK_TOKENS = 3_000_000
 #: Training tokens for each shard of the arrays, if that makes more shards than shuffle partitions.
 SHARD_TOKENS = 4_000_000
 
+#: N-grams of one context that are added up whenever a text needs them. Contexts that begin more have their sums stored.
+SHORT_CONTEXT = 16
+
 _BLOCKS = "shard int, keys binary, counts binary"
 
 
@@ -96,6 +99,13 @@ def _statistics(counts: np.ndarray, group: np.ndarray, groups: int) -> np.ndarra
     return np.stack([np.bincount(group, weight, groups) for weight in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
 
 
+def _long_contexts(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted ``contexts``, those that begin more than ``SHORT_CONTEXT`` n-grams, and the ``_statistics`` of these."""
+    found, lengths = np.unique(contexts, return_counts=True)
+    long = lengths > SHORT_CONTEXT
+    return found[long], _statistics(counts[np.repeat(long, lengths)], np.repeat(np.arange(long.sum()), lengths[long]), long.sum())
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What counts of 0, 1, 2 and at least 3 lose. Without enough counts to tell, a half of each step."""
     if not (n1 and n2 and n3 and n4):
@@ -118,8 +128,9 @@ class NgramModel:
     """``starts[k]``: the number of each shard's first (k + 1)-gram, with the number of all as last entry.
 
     For every order k, shard i of the store has the sorted ``keys-k-i`` and the ``counts-k-i`` that probabilities are made
-    of. ``seen-i`` has how often each word occurs, ``contexts-i`` the ``_statistics`` of the pairs that it begins. Those of
-    longer contexts are added up when they are needed: they are many, and short.
+    of. ``seen-i`` has how often each word occurs, ``contexts-i`` the ``_statistics`` of the pairs that it begins. Longer
+    contexts are many, and most begin few n-grams, which are added up when they are needed. The others, which grow with the
+    training texts, are listed in ``long-k-i``, with their statistics in ``sums-k-i``.
 
     Two numbers beyond the last one of an order stand for a run of start marks and for an unknown n-gram.
     """
@@ -206,13 +217,23 @@ class NgramModel:
             if order == 2:
                 values[part] = self.store.read(f"contexts-{shard}").reshape(-1, 4)[found[part] - bounds[shard]]
                 continue
-            ordered = self.store.read(f"keys-{order}-{shard}")
-            begin, end = (np.searchsorted(ordered, (found[part] + i).astype(np.uint64) << self.bits) for i in (0, 1))
-            group = np.repeat(np.arange(len(begin)), end - begin)
-            at = np.arange(len(group)) + np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin)
-            values[part] = _statistics(self.store.read(f"counts-{order}-{shard}")[at], group, len(begin))
+            wanted = found[part].astype(np.uint64)
+            long, at = _find(self.store.read(f"long-{order}-{shard}"), wanted)
+            values[part][long] = self.store.read(f"sums-{order}-{shard}").reshape(-1, 4)[at]
+            values[part][~long] = self._short_statistics(order, shard, wanted[~long])
         return values[place]
 
+    def _short_statistics(self, order: int, shard: int, contexts: np.ndarray) -> np.ndarray:
+        """The ``_statistics`` of contexts that begin up to ``SHORT_CONTEXT`` n-grams, which lie side by side."""
+        ordered = self.store.read(f"keys-{order}-{shard}")
+        if not len(ordered):
+            return np.zeros((len(contexts), 4))
+        at = np.searchsorted(ordered, contexts << self.bits)[:, None] + np.arange(SHORT_CONTEXT)
+        inside = np.minimum(at, len(ordered) - 1)
+        own = (at < len(ordered)) & (ordered[inside] >> self.bits == contexts[:, None])
+        counts = np.where(own, self.store.read(f"counts-{order}-{shard}")[inside], 0)
+        return np.stack([part.sum(axis=1) for part in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
+
     def log_probabilities(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token log10 of its probability and its count in training, and where each text begins."""
         tokens, first = _tokens(text)
@@ -243,13 +264,18 @@ def train_model(docs: DataFrame, order: int = 3) -> NgramModel:
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // 6 // SHARD_TOKENS)
     model = NgramModel(store, order, starts=(np.zeros(shards + 1, np.int64),))
 
-    def write(model: NgramModel, shard: int, name: str, counts: np.ndarray) -> pa.Table:
+    def write(model: NgramModel, shard: int, name: str, counts: np.ndarray, k: int = 1) -> pa.Table:
         """Store the counts of a shard whose keys are stored. Returns how many it has, and how many of them have a count of 1, 2, 3, 4, or 3 and more."""
         store.write(f"{name}-{shard}", counts.astype(np.uint32))
-        if name == "counts-2":
+        if k > 1:
+            contexts = np.array(store.read(f"keys-{k}-{shard}"), np.uint64) >> model.bits
+        if k == 2:
             begin, end = model.context_bounds(2)[shard : shard + 2]
-            keys = np.array(store.read(f"keys-2-{shard}"), np.uint64)
-            store.write(f"contexts-{shard}", _statistics(counts, (keys >> model.bits).astype(np.int64) - begin, end - begin).astype(np.float32))
+            store.write(f"contexts-{shard}", _statistics(counts, contexts.astype(np.int64) - begin, end - begin).astype(np.float32))
+        elif k > 2:
+            long, sums = _long_contexts(contexts, counts)
+            store.write(f"long-{k}-{shard}", long)
+            store.write(f"sums-{k}-{shard}", sums.astype(np.uint64))
         n = [len(counts), int(counts.sum()), *(int((counts == i).sum()) for i in (1, 2, 3, 4)), int((counts >= 3).sum())]
         return pa.table({"shard": pa.array([shard], pa.int32()), "n": pa.array([n], pa.list_(pa.int64()))})
 
@@ -293,7 +319,7 @@ def _count_order(docs: DataFrame, model: NgramModel, order: int, write: Callable
     def write_keys(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
         model.store.write(f"keys-{order}-{shard}", keys)
-        return write(model, shard, f"counts-{order}", counts)
+        return write(model, shard, f"counts-{order}", counts, order)
 
     return {order: _counted(docs, keys_of, model.bounds(order)).groupBy("shard").applyInArrow(write_keys, "shard int, n array<long>").collect()}
 
@@ -311,7 +337,7 @@ def _count_words_before(spark: SparkSession, model: NgramModel, order: int, writ
 
     def write_counts(table: pa.Table) -> pa.Table:  # every n-gram has a word or a start mark before it, so none is missing
         shard, _, counts = _merged(table)
-        return write(model, shard, f"counts-{order - 1}", counts)
+        return write(model, shard, f"counts-{order - 1}", counts, order - 1)
 
     filled = np.flatnonzero(np.diff(model.starts[order - 1])).tolist()
     shards = spark.createDataFrame([(i,) for i in filled], "id int").repartition(max(len(filled), 1))

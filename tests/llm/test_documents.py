@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -175,6 +177,21 @@ def test_model_scores_match_the_formulas(spark, order):
         assert row["score"] == pytest.approx(sum(math.log10(probability(tuple(t[i - order + 1 : i + 1]))) for i in range(order - 1, len(t))))
 
 
+def test_frequent_contexts_are_not_added_up_again_for_each_text(spark, monkeypatch):
+    texts = [f"a b w{i}" for i in range(300) for _ in range(1 + i % 4)] + ["c d e", "c d f", "c d f"]
+    model = ngram_model.train_model(documents(spark, texts))
+
+    def context(pair):
+        tokens, first = ngram_model._tokens(pa.array([pair]))
+        words, _ = model.find(1, tokens)
+        return model.find(2, model.keys(2, model.contexts(2, words, first), words))[0][1]
+
+    monkeypatch.setattr(ngram_model, "_statistics", None)
+    found = model.context_statistics(3, np.array([context("a b"), context("c d"), context("a b"), context("b a")]))
+    model.store.delete()
+    assert found.tolist() == [[750, 75, 75, 150], [3, 1, 1, 0], [750, 75, 75, 150], [0, 0, 0, 0]]
+
+
 def test_ids_are_those_of_the_vocabulary_file():
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     mark = "<|endoftext|>"  # scraped texts hold it; these are made up for the test
