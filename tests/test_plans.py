@@ -134,3 +134,13 @@ def test_scan_reads_three_columns_with_filters_pushed(spark, tmp_path):
     for line in scans:
         assert "ReadSchema: struct<user_id:bigint,item_id:bigint,score:double>" in line, line
         assert "IsNotNull(score)" in line, line
+
+
+def test_pairing_gets_tasks_by_the_pairs_it_makes(spark, monkeypatch):
+    rows = interactions(spark, [(user, item, 1 + item % 3) for user in range(100) for item in range(60)])
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 10_000)
+    products = recommender.pair_products(recommender.prepare_interactions(rows, Params(), once=True))
+    assert products.rdd.getNumPartitions() == 7
+    assert products.count() == 100 * 60 * 59 // 2
+    monkeypatch.undo()
+    assert similarity.pairing_tasks(recommender.prepare_interactions(rows, Params()).rows) is None
