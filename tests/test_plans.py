@@ -144,3 +144,11 @@ def test_pairing_gets_tasks_by_the_pairs_it_makes(spark, monkeypatch):
     assert products.count() == 100 * 60 * 59 // 2
     monkeypatch.undo()
     assert similarity.pairing_tasks(recommender.prepare_interactions(rows, Params()).rows) is None
+
+
+def test_norms_join_the_rows_and_not_their_pairs(spark):
+    rows = interactions(spark, fx.SAMPLE_ROWS)
+    prepared = recommender.prepare_interactions(rows, Params())
+    norms = similarity.item_squared_norms(prepared.rows)
+    dots, known = (similarity.pair_dot_products(recommender.pair_products(prepared, Params(), n)) for n in (None, norms))
+    assert sorted(similarity.pair_cosine(known).collect()) == sorted(similarity.pair_cosine(dots, norms).collect()) != []
