@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corate import Params
 from corate.operators import prepare, similarity, skew
 from corate.sources import as_interactions
-from corate.plans import recommender
+from corate.plans import evaluation, recommender
 from tests import fixtures as fx
 from tests.conftest import interactions
 
@@ -152,3 +152,16 @@ def test_norms_join_the_rows_and_not_their_pairs(spark):
     norms = similarity.item_squared_norms(prepared.rows)
     dots, known = (similarity.pair_dot_products(recommender.pair_products(prepared, Params(), n)) for n in (None, norms))
     assert sorted(similarity.pair_cosine(known).collect()) == sorted(similarity.pair_cosine(dots, norms).collect()) != []
+
+
+def test_an_evaluation_finds_neighbours_once(spark, monkeypatch):
+    latest = interactions(spark, fx.SAMPLE_ROWS).withColumn("received_at", F.timestamp_seconds("item_id"))
+    plans, recommend = [], evaluation.recommendations_from
+
+    def watched(prepared, neighbors, params):
+        plans.append(physical(neighbors))
+        return recommend(prepared, neighbors, params)
+
+    monkeypatch.setattr(evaluation, "recommendations_from", watched)
+    assert evaluation.evaluate(latest).count() == 7
+    assert len(plans) == 6 and not any("pair_bucket" in plan for plan in plans)
