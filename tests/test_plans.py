@@ -165,3 +165,14 @@ def test_an_evaluation_finds_neighbours_once(spark, monkeypatch):
     monkeypatch.setattr(evaluation, "recommendations_from", watched)
     assert evaluation.evaluate(latest).count() == 7
     assert len(plans) == 6 and not any("pair_bucket" in plan for plan in plans)
+
+
+def test_wanted_pairs_are_found_without_pairing_zeros(spark, monkeypatch):
+    zeros = [(user, item, 0) for user in (1, 2) for item in range(10, 40)]
+    rows = interactions(spark, [(1, 1, 2), (1, 2, 3), (1, 3, -1), (2, 1, 5), (2, 4, 2), (3, 5, 1), (3, 6, 1), *zeros])
+    wanted = spark.createDataFrame([(1, 2), (1, 3), (1, 10), (10, 11), (1, 5), (2, 4)], "item_a long, item_b long")
+    paired, products = [], recommender.pair_products
+    monkeypatch.setattr(recommender, "pair_products", lambda *given: paired.append(products(*given)) or paired[-1])
+    dots = recommender.dots_of_pairs(wanted, recommender.prepare_interactions(rows, Params()))
+    assert sorted(map(tuple, dots.collect())) == [(1, 2, 6.0), (1, 3, -2.0), (1, 10, 0.0), (10, 11, 0.0)]
+    assert paired[0].count() == 5
