@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate import Params
-from corate.operators import prepare, similarity, skew
+from corate.operators import prepare, scoring, similarity, skew
 from corate.sources import as_interactions
 from corate.plans import evaluation, recommender
 from tests import fixtures as fx
@@ -146,6 +146,18 @@ def test_pairing_gets_tasks_by_the_pairs_it_makes(spark, monkeypatch):
     assert similarity.pairing_tasks(recommender.prepare_interactions(rows, Params()).rows) is None
 
 
+def test_sums_and_candidates_get_tasks_by_their_number(spark, monkeypatch):
+    rows = interactions(spark, [(user, item, 1 + item % 3) for user in range(100) for item in range(60)])
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 10_000)
+    monkeypatch.setattr(scoring, "CANDIDATES_PER_TASK", 20_000)
+    prepared = recommender.prepare_interactions(rows, Params(), once=True)
+    pairs = recommender.passing_pairs(prepared)
+    assert pairs.rdd.getNumPartitions() == 7
+    assert pairs.count() == 60 * 59 // 2
+    contributions = recommender.contributions_from(prepared, recommender.neighbors_of_pairs(pairs))
+    assert contributions.rdd.getNumPartitions() == 100 * 60 * 30 // 20_000 + 1
+
+
 def test_norms_join_the_rows_and_not_their_pairs(spark):
     rows = interactions(spark, fx.SAMPLE_ROWS)
     prepared = recommender.prepare_interactions(rows, Params())
