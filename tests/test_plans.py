@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corate import Params
+from corate import Params, session
 from corate.operators import prepare, scoring, similarity, skew
 from corate.sources import as_interactions
 from corate.plans import evaluation, recommender
@@ -158,6 +158,28 @@ def test_sums_and_candidates_get_tasks_by_their_number(spark, monkeypatch):
     assert contributions.rdd.getNumPartitions() == 100 * 60 * 30 // 20_000 + 1
 
 
+def test_a_large_table_gets_more_shuffle_partitions_in_a_session_of_its_own(spark, monkeypatch):
+    table, before = spark.range(1000), spark.conf.get("spark.sql.shuffle.partitions")
+    assert session.sized_session(spark, table) is spark
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100)
+    sized = session.sized_session(spark, table)
+    assert sized.conf.get("spark.sql.shuffle.partitions") == "11"
+    assert sized.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_candidates_of_a_user_meet_in_one_task_unless_they_are_too_many(spark):
+    pairs = [(user, 1, item, 0.5, 1.0) for user in range(1, 9) for item in range(100)]
+    candidates = spark.createDataFrame(pairs, "user_id long, source_id long, item_id long, similarity double, score double")
+    history = spark.createDataFrame([(1, 5, 3.0, True), (1, 6, 3.0, False), (2, 7, 3.0, True)], "user_id long, item_id long, score double, is_seed boolean")
+    busy = spark.createDataFrame([(1, 16)], "user_id long, _salts int")
+    left = scoring.drop_seen_candidates(candidates, history, 8, busy)
+    assert {(u, i) for u, _, i, *_ in pairs} - {(r.user_id, r.item_id) for r in left.collect()} == {(1, 5), (2, 7)}
+    assert left.count() == len(pairs) - 2
+    tasks = left.select("user_id", F.spark_partition_id().alias("task")).distinct().groupBy("user_id").count().collect()
+    assert all((r["count"] > 1) == (r.user_id == 1) for r in tasks) and len(tasks) == 8
+
+
 def test_norms_join_the_rows_and_not_their_pairs(spark):
     rows = interactions(spark, fx.SAMPLE_ROWS)
     prepared = recommender.prepare_interactions(rows, Params())
