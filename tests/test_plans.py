@@ -168,6 +168,18 @@ def test_a_large_table_gets_more_shuffle_partitions_in_a_session_of_its_own(spar
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_partitions_of_a_large_table_are_merged_into_small_ones_only(spark, monkeypatch):
+    merged, before = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100)
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        sized = session.sized_session(spark, spark.range(1000))
+        assert sized.conf.get("spark.sql.shuffle.partitions") == "50"
+        assert sized.conf.get(merged) == "16m" != spark.conf.get(merged)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_candidates_of_a_user_meet_in_one_task_unless_they_are_too_many(spark):
     pairs = [(user, 1, item, 0.5, 1.0) for user in range(1, 9) for item in range(100)]
     candidates = spark.createDataFrame(pairs, "user_id long, source_id long, item_id long, similarity double, score double")
